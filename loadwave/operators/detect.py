@@ -149,7 +149,9 @@ def _local_pass(rows: DataFrame, spec: SeriesSpec, params: CycleParams) -> DataF
         F.when(F.col("zscore5") > params.rise_above, 1).when(F.col("zscore5") < params.fall_below, -1).otherwise(0)
     ).cast("int")
     out = out.withColumn("zscore5", z5).withColumn("zscore_norm", state)
-    out = out.withColumn("next_state", F.lead("zscore_norm", 1).over(w))
+    out = out.withColumn("next_state", F.lead("zscore_norm", 1).over(w)).withColumn(
+        "_prev_state", F.lag("zscore_norm", 1).over(w)
+    )
     peak = (F.col("zscore_norm") == 1) & ~F.col("next_state").eqNullSafe(1)
     trough = (F.col("zscore_norm") == -1) & ~F.col("next_state").eqNullSafe(-1)
     out = out.withColumn("max_mwsel", F.when(peak, F.col("rolling5_max"))).withColumn(
@@ -157,6 +159,7 @@ def _local_pass(rows: DataFrame, spec: SeriesSpec, params: CycleParams) -> DataF
     )
     main_v = F.when(is_main, v)
     main_peak = F.when(is_main, F.col("max_mwsel"))
+    stretch_start = is_main & ~F.col("_prev_state").eqNullSafe(F.col("zscore_norm"))
     out = out.select(
         "*",
         F.lead(F.col("max_mwsel").isNotNull(), 1).over(w).alias("_next_is_peak"),
@@ -167,6 +170,7 @@ def _local_pass(rows: DataFrame, spec: SeriesSpec, params: CycleParams) -> DataF
         F.var_samp(main_v).over(running).alias("_lvar"),
         F.count(main_peak).over(running).alias("_lpk"),
         F.last(main_peak, ignorenulls=True).over(running).alias("_llast"),
+        F.count(F.when(stretch_start, 1)).over(running).alias("_lstr"),
     )
     return out.where(is_main)
 
@@ -184,6 +188,7 @@ def _chunk_prefix(local: DataFrame, spec: SeriesSpec) -> DataFrame:
             F.avg(v).alias("_mean"),
             (F.var_pop(v) * F.count(v)).alias("_m2"),
             F.count("max_mwsel").alias("_npk"),
+            F.max("_lstr").alias("_nstr"),
             F.max_by("max_mwsel", F.when(F.col("max_mwsel").isNotNull(), F.col("_lseq"))).alias("_lastpk"),
         )
     )
@@ -202,6 +207,7 @@ def _chunk_prefix(local: DataFrame, spec: SeriesSpec) -> DataFrame:
         F.sum(F.col("_nv") * dev).over(before).alias("_s1_p"),
         F.sum(F.col("_m2") + F.col("_nv") * dev * dev).over(before).alias("_s2_p"),
         F.coalesce(F.sum("_npk").over(before), F.lit(0)).alias("_pk_p"),
+        F.coalesce(F.sum("_nstr").over(before), F.lit(0)).alias("_str_p"),
         F.last("_lastpk", ignorenulls=True).over(before).alias("_last_p"),
     )
 
@@ -225,12 +231,14 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
         seq = F.coalesce(F.col("_rows_p"), F.lit(0)) + F.col("_lseq")
         cycle_group = F.coalesce(F.col("_pk_p"), F.lit(0)) + F.col("_lpk")
         max_group = F.coalesce(F.col("_llast"), F.col("_last_p"))
+        stretch = F.coalesce(F.col("_str_p"), F.lit(0)) + F.col("_lstr")
     else:
         running_avg = F.col("_lavg")
         running_std = F.col("_lsd")
         seq = F.col("_lseq")
         cycle_group = F.col("_lpk")
         max_group = F.col("_llast")
+        stretch = F.col("_lstr")
 
     out = local.select(
         "*",
@@ -239,6 +247,7 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
         running_std.alias("running_std"),
         cycle_group.cast("long").alias("cycle_group"),
         max_group.alias("max_group"),
+        stretch.cast("long").alias("stretch_no"),
     )
     zscore = F.when(F.col("running_std") == 0, F.lit(0.0)).otherwise(
         (v - F.col("rolling5_avg")) / F.col("running_std")
@@ -267,8 +276,9 @@ def annotate_cycles(
 ) -> DataFrame:
     """Every reading with a non-NULL series key, with ``seq`` and all derived columns.
 
-    Also adds ``segment_end`` (the next row starts a new segment) and ``grade``
-    (bucket index 0-4 of a scored drop). Input columns are kept; the value
+    Also adds ``segment_end`` (the next row starts a new segment), ``grade``
+    (bucket index 0-4 of a scored drop) and ``stretch_no`` (number of maximal
+    runs of equal trend state started so far, this row's included). Input columns are kept; the value
     column has NaN replaced by NULL.
     """
     chunking = chunking or Chunking()
@@ -276,7 +286,8 @@ def annotate_cycles(
     rows, chunked = assign_chunks(rows, spec, chunking)
     keys = list(spec.keys)
     if chunked:
-        halo = halo_rows(rows, spec, behind=params.window_rows - 1, ahead=AHEAD)
+        # One row more than the frame needs, so the row before a chunk has its true state.
+        halo = halo_rows(rows, spec, behind=params.window_rows, ahead=AHEAD)
         n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         main = rows.withColumn(PART, F.lit(0)).repartition(n, *keys, CHUNK)
         halo = halo.repartition(n, *keys, CHUNK)
