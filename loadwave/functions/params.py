@@ -68,8 +68,8 @@ class Chunking:
     extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
-        if self.chunk_rows < 16:
-            raise ValueError("chunk_rows must be at least 16")
+        if self.chunk_rows < 1:
+            raise ValueError("chunk_rows must be at least 1")
 
 
 STANDARD = CycleParams()

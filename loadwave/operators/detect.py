@@ -264,8 +264,7 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
         .withColumn("grade", grade(F.col("partial_drop"), v, params))
         .withColumn("cycle_type", grade_value(F.col("grade"), params))
     )
-    drop_cols = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*drop_cols)
+    return out
 
 
 def annotate_cycles(
@@ -295,7 +294,9 @@ def annotate_cycles(
     else:
         rows = rows.withColumn(PART, F.lit(0))
     local = _local_pass(rows, spec, params)
-    return _finish(local, spec, params, chunked)
+    out = _finish(local, spec, params, chunked)
+    derived = ["seq", *DERIVED, "segment_end", "grade", "stretch_no"]
+    return out.select(*readings.columns, *derived)
 
 
 def cycle_events(

@@ -46,5 +46,4 @@ def floored_levels(deltas: DataFrame, spec: SeriesSpec = DELTAS, chunking: Chunk
         c = F.col("_lsum")
         low = F.col("_lmin")
     level = (c - F.least(F.lit(0), low)) / 100.0
-    out = rows.withColumn("level", level.cast("double"))
-    return out.drop(*[x for x in out.columns if x.startswith("_")])
+    return rows.select(*deltas.columns, level.cast("double").alias("level"))
