@@ -29,21 +29,23 @@ from pyspark.sql import functions as F
 
 from loadwave.sources.tables import join_small
 
+# Patterns end in \z (end of input): in Java regular expressions $ also matches
+# before a trailing line terminator, which would let a stray carriage return through.
 # The two accepted spellings of the header line.
 HEADERS = ("Local_time,Unit,RunNumber,MWSEL", "Local_Time,Unit,RunNumber,MWSEL")
 # Tokens of the value field that stand for a missing reading.
 MISSING_TOKENS = ("", "NaN", "nan", "NULL", "n/a")
 BOM = "\ufeff"
 
-_TIME_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_INT_RE = r"^[+-]?\d+$"
-_DEC_RE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+_TIME_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_INT_RE = r"^[+-]?\d+\z"
+_DEC_RE = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 REJECT_REASONS = ("bad_header", "field_count", "bad_time", "bad_run", "bad_value")
 
 
 def _unquote(c: Column) -> Column:
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    return F.regexp_replace(c, r'^"(.*)"\z', "$1")
 
 
 def _parse_time(field: Column) -> Column:
@@ -57,7 +59,7 @@ def _parse_time(field: Column) -> Column:
 
 def classify_lines(lines: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
     """Every line with ``kind`` (data / skip / reject), ``reason`` and the parsed fields."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
     staged = lines.withColumn("_text", text)
 
