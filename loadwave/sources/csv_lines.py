@@ -49,59 +49,87 @@ def _unquote(c: Column) -> Column:
 
 
 def _parse_time(field: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(field, _TIME_RE, i).cast("int")
+    """A zone-less timestamp from ``yyyy-MM-dd HH:mm:ss``, NULL if not a valid time.
 
-    ok = field.rlike(_TIME_RE)
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6).cast("decimal(8,6)"))
-    return F.when(ok, ts)
+    The pattern is checked once; its parts then sit at fixed positions.
+    """
+
+    def part(pos: int, size: int) -> Column:
+        return F.substring(field, pos, size).cast("int")
+
+    ts = F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)")
+    )
+    return F.when(field.rlike(_TIME_RE), ts)
 
 
 def classify_lines(lines: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
-    """Every line with ``kind`` (data / skip / reject), ``reason`` and the parsed fields."""
+    """Every line with ``kind`` (data / skip / reject), ``reason`` and the parsed fields.
+
+    Each step is its own projection, so every field is split, unquoted and
+    parsed once per line.
+    """
     text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BOM}", "")).otherwise(text)
-    staged = lines.withColumn("_text", text)
+    staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
 
     headers = staged.where(F.col("line_no") == 1).select(
         "file_name", F.col("_text").isin(*HEADERS).alias("_header_ok")
     )
     staged = join_small(staged, headers, ["file_name"], "left", broadcast_limit)
 
-    fields = F.split(F.col("_text"), ",", -1)
-    staged = staged.withColumn("_fields", fields)
-
-    def f(i: int) -> Column:
-        return _unquote(F.col("_fields")[i])
-
-    n_fields = F.size("_fields")
-    time = _parse_time(f(0))
-    run = F.when(f(2).rlike(_INT_RE), f(2).try_cast("bigint"))
-    raw_value = f(3)
-    is_missing = raw_value.isin(*MISSING_TOKENS)
-    value = F.when(~is_missing & raw_value.rlike(_DEC_RE), raw_value.try_cast("double"))
-
+    fields = F.transform(F.split(F.col("_text"), ",", -1), _unquote)
+    staged = staged.select("*", fields.alias("_fields"))
+    staged = staged.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        *[F.get("_fields", i).alias(f"_f{i}") for i in range(4)],
+    )
+    run = F.when(F.col("_f2").rlike(_INT_RE), F.col("_f2").try_cast("bigint"))
+    is_missing = F.col("_f3").isin(*MISSING_TOKENS)
+    value = F.when(~is_missing & F.col("_f3").rlike(_DEC_RE), F.col("_f3").try_cast("double"))
     header_ok = F.coalesce(F.col("_header_ok"), F.lit(False))
     skip = (F.col("_text") == "") | F.col("_text").isin(*HEADERS)
+    staged = staged.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_n",
+        "_f1",
+        header_ok.alias("_ok"),
+        skip.alias("_skip"),
+        _parse_time(F.col("_f0")).alias("_t"),
+        run.alias("_r"),
+        is_missing.alias("_missing"),
+        value.alias("_v"),
+    )
     reason = (
-        F.when(~header_ok, "bad_header")
-        .when(skip, None)
-        .when(n_fields != 4, "field_count")
-        .when(time.isNull(), "bad_time")
-        .when(run.isNull(), "bad_run")
-        .when(~is_missing & value.isNull(), "bad_value")
+        F.when(~F.col("_ok"), "bad_header")
+        .when(F.col("_skip"), None)
+        .when(F.col("_n") != 4, "field_count")
+        .when(F.col("_t").isNull(), "bad_time")
+        .when(F.col("_r").isNull(), "bad_run")
+        .when(~F.col("_missing") & F.col("_v").isNull(), "bad_value")
+    )
+    staged = staged.withColumn("reason", reason)
+    kind = (
+        F.when(~F.col("_ok"), "reject")
+        .when(F.col("_skip"), "skip")
+        .when(F.col("reason").isNotNull(), "reject")
+        .otherwise("data")
     )
-    kind = F.when(~header_ok, "reject").when(skip, "skip").when(reason.isNotNull(), "reject").otherwise("data")
+    staged = staged.withColumn("kind", kind)
+    is_data = F.col("kind") == "data"
     return staged.select(
         "file_name",
         "line_no",
         "line",
-        kind.alias("kind"),
-        reason.alias("reason"),
-        F.when(kind == "data", time).alias("Local_time"),
-        F.when(kind == "data", f(1)).alias("Unit"),
-        F.when(kind == "data", run).alias("RunNumber"),
-        F.when(kind == "data", value).alias("MWSEL"),
+        "kind",
+        "reason",
+        F.when(is_data, F.col("_t")).alias("Local_time"),
+        F.when(is_data, F.col("_f1")).alias("Unit"),
+        F.when(is_data, F.col("_r")).alias("RunNumber"),
+        F.when(is_data, F.col("_v")).alias("MWSEL"),
     )
 
 
