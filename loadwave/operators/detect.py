@@ -50,6 +50,11 @@ from loadwave.operators.chunks import CHUNK, PART, assign_chunks, halo_rows
 # whether the next row is a peak (which needs the state after it).
 AHEAD = 2
 
+# Running state kept for incremental updates: non-missing readings so far and
+# the running sum of squared deviations from the running mean.
+RUN_COUNT = "_n_run"
+RUN_M2 = "_m2_run"
+
 DERIVED = [
     "running_avg",
     "running_std",
@@ -212,10 +217,18 @@ def _chunk_prefix(local: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
-def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bool) -> DataFrame:
+def _finish(
+    local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bool, prefix: DataFrame | None = None
+) -> DataFrame:
+    """Complete the local pass: add the history before each chunk and grade the drops.
+
+    ``prefix`` gives that history per chunk; by default it is aggregated from
+    the chunks themselves.
+    """
     v = F.col(spec.value)
     if chunked:
-        local = local.join(_chunk_prefix(local, spec), list(spec.keys) + [CHUNK], "left")
+        prefix = _chunk_prefix(local, spec) if prefix is None else prefix
+        local = local.join(prefix, list(spec.keys) + [CHUNK], "left")
         nv_p = F.coalesce(F.col("_nv_p"), F.lit(0))
         n_l = F.col("_ln")
         n = nv_p + n_l
@@ -232,6 +245,8 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
         cycle_group = F.coalesce(F.col("_pk_p"), F.lit(0)) + F.col("_lpk")
         max_group = F.coalesce(F.col("_llast"), F.col("_last_p"))
         stretch = F.coalesce(F.col("_str_p"), F.lit(0)) + F.col("_lstr")
+        n_run = n
+        m2_run = F.when(nv_p == 0, m2_l).otherwise(combined_m2)
     else:
         running_avg = F.col("_lavg")
         running_std = F.col("_lsd")
@@ -239,6 +254,8 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
         cycle_group = F.col("_lpk")
         max_group = F.col("_llast")
         stretch = F.col("_lstr")
+        n_run = F.col("_ln")
+        m2_run = F.coalesce(F.col("_lvar") * (F.col("_ln") - 1), F.lit(0.0))
 
     out = local.select(
         "*",
@@ -248,6 +265,8 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
         cycle_group.cast("long").alias("cycle_group"),
         max_group.alias("max_group"),
         stretch.cast("long").alias("stretch_no"),
+        n_run.cast("long").alias(RUN_COUNT),
+        m2_run.alias(RUN_M2),
     )
     zscore = F.when(F.col("running_std") == 0, F.lit(0.0)).otherwise(
         (v - F.col("rolling5_avg")) / F.col("running_std")
@@ -267,17 +286,43 @@ def _finish(local: DataFrame, spec: SeriesSpec, params: CycleParams, chunked: bo
     return out
 
 
+def continue_series(
+    rows: DataFrame,
+    prefix: DataFrame,
+    spec: SeriesSpec = READINGS,
+    params: CycleParams = STANDARD,
+) -> DataFrame:
+    """Annotate rows that continue series whose earlier history is already known.
+
+    ``rows`` holds, per series, the rows to annotate (``_part`` 0) after at
+    least ``window_rows`` earlier rows given as frame context (``_part`` -1),
+    all with ``_chunk`` 0. ``prefix`` has one row per series with the history
+    before the first row to annotate: ``_rows_p`` (rows), ``_nv_p``, ``_k_p``,
+    ``_s1_p``, ``_s2_p`` (non-missing count, a shift, and the shifted first and
+    second moments), ``_pk_p`` (peaks), ``_str_p`` (stretches) and ``_last_p``
+    (last peak value). Returns the annotated rows with their running state.
+    """
+    local = _local_pass(rows, spec, params)
+    out = _finish(local, spec, params, True, prefix)
+    inputs = [c for c in rows.columns if c not in (PART, CHUNK)]
+    derived = ["seq", *DERIVED, "segment_end", "grade", "stretch_no", RUN_COUNT, RUN_M2]
+    return out.select(*inputs, *derived)
+
+
 def annotate_cycles(
     readings: DataFrame,
     spec: SeriesSpec = READINGS,
     params: CycleParams = STANDARD,
     chunking: Chunking | None = None,
+    keep_state: bool = False,
 ) -> DataFrame:
     """Every reading with a non-NULL series key, with ``seq`` and all derived columns.
 
     Also adds ``segment_end`` (the next row starts a new segment), ``grade``
     (bucket index 0-4 of a scored drop) and ``stretch_no`` (number of maximal
-    runs of equal trend state started so far, this row's included). Input columns are kept; the value
+    runs of equal trend state started so far, this row's included). With
+    ``keep_state`` the running count and squared-deviation sum are kept too, so
+    a series can later be continued from its last rows. Input columns are kept; the value
     column has NaN replaced by NULL.
     """
     chunking = chunking or Chunking()
@@ -296,6 +341,8 @@ def annotate_cycles(
     local = _local_pass(rows, spec, params)
     out = _finish(local, spec, params, chunked)
     derived = ["seq", *DERIVED, "segment_end", "grade", "stretch_no"]
+    if keep_state:
+        derived += [RUN_COUNT, RUN_M2]
     return out.select(*readings.columns, *derived)
 
 

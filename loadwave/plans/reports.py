@@ -37,12 +37,14 @@ FROM mwsel_readings WHERE Unit IS NOT NULL AND RunNumber IS NOT NULL GROUP BY Un
 def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, repeated rows, time conflicts and missing keys per stored key pair.
 
-    Built from two pre-aggregations: distinct rows with their multiplicity,
-    then distinct times per key pair. Every step combines partially on the map
-    side, so a key pair holding a large share of rows adds no skew.
+    Built from two aggregations over one exchange: distinct rows with their
+    multiplicity, then distinct times per key pair; the last step groups the
+    much smaller per-time table by key pair.
     """
-    r = readings(spark, data_dir)
-    # Group NaN and NULL loads as their own values (Spark groups NaN with NaN).
+    # One hash exchange by (key pair, time) serves both groupings below: rows are
+    # spread by time, so a key pair holding many rows is not gathered in one task.
+    r = readings(spark, data_dir).repartition("Unit", "RunNumber", "Local_time")
+    # NaN groups with NaN and NULL with NULL, so each counts as its own value.
     distinct_rows = r.groupBy("Local_time", "Unit", "RunNumber", "MWSEL").agg(F.count(F.lit(1)).alias("_cnt"))
     per_time = distinct_rows.groupBy(*KEYS, "Local_time").agg(
         F.sum("_cnt").alias("_rows"),
