@@ -143,3 +143,55 @@ def accepted_readings(classified: DataFrame) -> DataFrame:
 def rejected_lines(classified: DataFrame) -> DataFrame:
     """Lines set aside, with the original text and the first failing check."""
     return classified.where(F.col("kind") == "reject").select("file_name", "line_no", "line", "reason")
+
+
+# Reference SQL for the parsing rules over a ``reading_lines`` view; ``lines_cte``
+# ends in ``parsed`` with one row per line: kind, reason and the typed fields.
+LINES_CTE_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS t0
+  FROM reading_lines
+), l2 AS (
+  SELECT *, CASE WHEN line_no = 1 AND prefix(t0, chr(65279)) THEN substring(t0, 2) ELSE t0 END AS t
+  FROM l
+), h AS (
+  SELECT file_name, t IN ('Local_time,Unit,RunNumber,MWSEL', 'Local_Time,Unit,RunNumber,MWSEL') AS ok
+  FROM l2 WHERE line_no = 1
+), f AS (
+  SELECT l2.*, coalesce(h.ok, false) AS ok,
+    [CASE WHEN length(x) >= 2 AND prefix(x, '"') AND suffix(x, '"') THEN substring(x, 2, length(x) - 2) ELSE x END
+     FOR x IN string_split(t, ',')] AS u
+  FROM l2 LEFT JOIN h USING (file_name)
+), p AS (
+  SELECT *, len(u) AS n,
+    CASE WHEN regexp_full_match(u[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(u[1], '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(u[3], '[+-]?\d+') THEN TRY_CAST(u[3] AS BIGINT) END AS run,
+    u[4] IN ('', 'NaN', 'nan', 'NULL', 'n/a') AS missing,
+    CASE WHEN regexp_full_match(u[4], '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(u[4] AS DOUBLE) END AS val
+  FROM f
+), parsed AS (
+  SELECT file_name, line_no, line,
+    CASE WHEN NOT ok THEN 'bad_header'
+         WHEN t = '' OR t IN ('Local_time,Unit,RunNumber,MWSEL', 'Local_Time,Unit,RunNumber,MWSEL') THEN NULL
+         WHEN n != 4 THEN 'field_count'
+         WHEN ts IS NULL THEN 'bad_time'
+         WHEN run IS NULL THEN 'bad_run'
+         WHEN NOT missing AND val IS NULL THEN 'bad_value' END AS reason,
+    CASE WHEN NOT ok THEN 'reject'
+         WHEN t = '' OR t IN ('Local_time,Unit,RunNumber,MWSEL', 'Local_Time,Unit,RunNumber,MWSEL') THEN 'skip'
+         WHEN n != 4 OR ts IS NULL OR run IS NULL OR (NOT missing AND val IS NULL) THEN 'reject'
+         ELSE 'data' END AS kind,
+    CAST(ts AS TIMESTAMP) AS Local_time, u[2] AS Unit, run AS RunNumber, CASE WHEN missing THEN NULL ELSE val END AS MWSEL
+  FROM p
+)
+"""
+
+ACCEPTED_READINGS_SQL = LINES_CTE_SQL + """
+SELECT file_name, line_no, Local_time, Unit, RunNumber, MWSEL FROM parsed WHERE kind = 'data'
+"""
+
+REJECTED_LINES_SQL = LINES_CTE_SQL + """
+SELECT file_name, line_no, line, reason FROM parsed WHERE kind = 'reject'
+"""
