@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadwave.functions.columns import count_where
 from loadwave.functions.params import READINGS, STANDARD, Chunking
-from loadwave.operators import detect, summary
+from loadwave.operators import detect, series, summary
 from loadwave.operators.detect import annotate_cycles
 from loadwave.plans.common import readings, with_orphans
 
@@ -210,10 +210,7 @@ FROM ({_NULL_KEY_ROWS})
 
 def turning_points_of(ann: DataFrame) -> DataFrame:
     """Peak and trough rows of annotated readings, with the frame extreme each reports."""
-    kind = F.when(F.col("max_mwsel").isNotNull(), "peak").when(F.col("min_mwsel").isNotNull(), "trough")
-    return ann.where(kind.isNotNull()).select(
-        *KEYS, "seq", "Local_time", kind.alias("kind"), F.coalesce("max_mwsel", "min_mwsel").alias("value")
-    )
+    return series.turning_points(ann)
 
 
 def turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +228,7 @@ FROM ev WHERE max_mwsel IS NOT NULL OR min_mwsel IS NOT NULL
 
 def segment_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last reading of every segment that is followed by a new peak."""
-    ann = _annotated(spark, data_dir)[1]
-    return ann.where("segment_end").select(*KEYS, "seq", "Local_time", "cycle_group", "max_group", "min_mwsel")
+    return series.segment_ends(_annotated(spark, data_dir)[1])
 
 
 SEGMENT_ENDS_SQL = EVENTS_CTE_SQL + """
@@ -241,9 +237,7 @@ SELECT Unit, RunNumber, seq, Local_time, cycle_group, max_group, min_mwsel FROM
 
 
 def scored_drops_of(ann: DataFrame) -> DataFrame:
-    return ann.where(F.col("partial_drop").isNotNull()).select(
-        *KEYS, "seq", "Local_time", "MWSEL", "max_group", "min_mwsel", "partial_drop", "cycle_type"
-    )
+    return series.scored_drops(ann)
 
 
 def scored_drops(spark: SparkSession, data_dir: str) -> DataFrame:

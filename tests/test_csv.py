@@ -159,3 +159,16 @@ def test_export_round_trip(spark, odd, scratch_dir):
     assert_same_rows(spark_rows(back)[1], spark_rows(data)[1], rel=0, abs_=0)
     header = spark.read.text(out).where("value LIKE 'Local_time%'").distinct().collect()
     assert [r[0] for r in header] == ["Local_time,Unit,RunNumber,MWSEL"]
+
+
+def test_read_either_time_spelling(spark, scratch_dir):
+    # Made-up export file whose header spells the time column Local_Time.
+    path = f"{scratch_dir}/export.csv"
+    with open(path, "w") as fh:
+        fh.write("Local_Time,Unit,RunNumber,MWSEL\n2025-01-02 03:04:05,U9,3,12.5\n2025-01-02 03:04:06,U9,3,\n")
+    df = read_readings_csv(spark, path, time_col="Local_Time")
+    assert df.columns == ["Local_Time", "Unit", "RunNumber", "MWSEL"]
+    assert [tuple(r) for r in df.orderBy("Local_Time").collect()] == [
+        (dt.datetime(2025, 1, 2, 3, 4, 5), "U9", 3, 12.5),
+        (dt.datetime(2025, 1, 2, 3, 4, 6), "U9", 3, None),
+    ]
