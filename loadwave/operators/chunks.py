@@ -12,8 +12,9 @@ The layout used instead:
   task). Their number can never exceed total rows / ``chunk_rows``; the list is
   broadcast when its size, counted first, is within ``broadcast_limit``.
 * Each row of a hot series gets a chunk id: its time bucket, with a bucket
-  width chosen per series so that a bucket holds about ``chunk_rows`` rows.
-  Rows of other series get chunk ``-1`` (the whole series is one chunk).
+  width chosen per series so that a bucket holds about ``chunk_rows`` rows;
+  crowded buckets are cut once more. Rows of other series get chunk ``-1``
+  (the whole series is one chunk).
 * Window functions that look at neighbouring rows need a few rows of the
   adjacent chunks: the ``behind`` rows right before the chunk's first row and
   the ``ahead`` rows right after its last row, in series order. These halo
@@ -36,11 +37,16 @@ from pyspark.sql import functions as F
 
 from loadwave.functions.columns import micros
 from loadwave.functions.params import Chunking, SeriesSpec
+from loadwave.sources.tables import join_small
 
 CHUNK = "_chunk"
 PART = "_part"
 # Chunk id for rows of a hot series whose time is NULL: they sort last.
 NULL_TIME_CHUNK = 1 << 62
+# A time bucket's chunk id is its index times SPLIT plus its finer sub-bucket, if cut again.
+SPLIT = 1 << 20
+# Most parts a crowded bucket is cut into (quantile boundaries computed per bucket).
+MAX_PARTS = 4096
 
 
 def _order(spec: SeriesSpec) -> list[Column]:
@@ -67,7 +73,17 @@ def hot_series(df: DataFrame, spec: SeriesSpec, chunking: Chunking) -> DataFrame
 
 
 def assign_chunks(df: DataFrame, spec: SeriesSpec, chunking: Chunking) -> tuple[DataFrame, bool]:
-    """Add the chunk id column; returns the frame and whether any series was split."""
+    """Add the chunk id column; returns the frame and whether any series was split.
+
+    Chunks are time buckets whose width is sized from the series' row count and
+    time span. Readings are rarely spread evenly in time, so buckets holding
+    more than twice ``chunk_rows`` rows are cut again at approximate rank
+    quantiles of their times (``percentile_approx``, a bounded sketch merged
+    across tasks) into parts of about ``chunk_rows`` rows. The list of crowded
+    buckets can never exceed total rows / (2 * ``chunk_rows``); it and the
+    boundaries are broadcast only within the limit. Rows sharing one timestamp
+    always stay in one part.
+    """
     if not chunking.enabled:
         return df.withColumn(CHUNK, F.lit(-1).cast("long")), False
     hot = hot_series(df, spec, chunking).cache()
@@ -77,14 +93,43 @@ def assign_chunks(df: DataFrame, spec: SeriesSpec, chunking: Chunking) -> tuple[
         return df.withColumn(CHUNK, F.lit(-1).cast("long")), False
     side = F.broadcast(hot) if n_hot <= chunking.broadcast_limit else hot
     joined = df.join(side, list(spec.keys), "left")
-    bucket = F.floor((micros(spec.time) - F.col("_t0")) / F.col("_w"))
-    chunk = (
+    offset = micros(spec.time) - F.col("_t0")
+    coarse = (
         F.when(F.col("_w").isNull(), F.lit(-1))
         .when(F.col(spec.time).isNull(), F.lit(NULL_TIME_CHUNK))
-        .otherwise(bucket)
+        .otherwise(F.floor(offset / F.col("_w")))
         .cast("long")
     )
-    return joined.withColumn(CHUNK, chunk).drop("_t0", "_w"), True
+    joined = joined.withColumn("_coarse", coarse)
+    in_time = (F.col("_coarse") >= 0) & (F.col("_coarse") != NULL_TIME_CHUNK)
+    crowded = (
+        joined.where(in_time)
+        .groupBy(*spec.keys, "_coarse")
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .where(F.col("_cnt") > 2 * chunking.chunk_rows)
+        .select(*spec.keys, "_coarse", F.ceil(F.col("_cnt") / chunking.chunk_rows).cast("long").alias("_r"))
+    )
+    crowded = crowded.cache()
+    if crowded.count() == 0:
+        crowded.unpersist()
+        chunk = F.when(in_time, F.col("_coarse") * SPLIT).otherwise(F.col("_coarse"))
+        return joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_w", "_coarse"), True
+    # Cut every crowded bucket at rank quantiles of its times: the parts hold
+    # nearly equal row counts however unevenly the readings are spread.
+    parts = int(min(MAX_PARTS, crowded.agg(F.max("_r")).first()[0]))
+    keys = list(spec.keys) + ["_coarse"]
+    bounds = (
+        join_small(joined.where(in_time), crowded.select(*keys), keys, "left_semi", chunking.broadcast_limit)
+        .groupBy(*keys)
+        .agg(F.percentile_approx(micros(spec.time), [i / parts for i in range(1, parts)], 10000).alias("_b"))
+    )
+    joined = join_small(joined, bounds, keys, "left", chunking.broadcast_limit)
+    t = micros(spec.time)
+    fine = F.size(F.filter(F.col("_b"), lambda b: b <= t))
+    sub = F.when(F.col("_b").isNotNull(), fine).otherwise(F.lit(0))
+    chunk = F.when(in_time, F.col("_coarse") * SPLIT + sub).otherwise(F.col("_coarse"))
+    crowded.unpersist()
+    return joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_w", "_coarse", "_b"), True
 
 
 def chunk_table(rows: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -57,3 +57,25 @@ def test_sweep_is_the_same_in_chunks(spark, small):
     whole = spark_rows(sweep_summary(df, sets, chunking=WHOLE))[1]
     chunked = spark_rows(sweep_summary(df, sets, chunking=Chunking(chunk_rows=11)))[1]
     assert_same_rows(chunked, whole, rel=0, abs_=0)
+
+
+def test_bursty_series_gets_bounded_chunks(spark):
+    """A run with a dense burst inside a long sparse span is still cut into small chunks."""
+    import datetime as dt
+
+    from loadwave.operators.chunks import CHUNK, assign_chunks
+    from loadwave.sources.readings import READINGS_SCHEMA
+
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up run: one reading an hour for 100 days, plus 3,000 readings a second apart.
+    sparse = [(t0 + dt.timedelta(hours=h), "B", 1, float(h % 50)) for h in range(2400)]
+    burst = [(t0 + dt.timedelta(days=40, seconds=s), "B", 1, float(100 + (s * 7) % 90)) for s in range(3000)]
+    df = spark.createDataFrame(sparse + burst, READINGS_SCHEMA)
+    chunking = Chunking(chunk_rows=100)
+    chunked, split = assign_chunks(df, SeriesSpec(), chunking)
+    assert split
+    biggest = chunked.groupBy(CHUNK).count().agg(F.max("count")).first()[0]
+    assert biggest <= 3 * chunking.chunk_rows
+    whole = spark_rows(annotate_cycles(df, chunking=WHOLE).select(*COLUMNS))[1]
+    parts = spark_rows(annotate_cycles(df, chunking=chunking).select(*COLUMNS))[1]
+    assert_same_rows(parts, whole)
