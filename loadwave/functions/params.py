@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,9 @@ class Chunking:
     ``enabled=False`` processes every series whole, in one task each.
     """
 
-    chunk_rows: int = 2_000_000
+    chunk_rows: int = 1_000_000
     broadcast_limit: int = 200_000
     enabled: bool = True
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if self.chunk_rows < 1:
