@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadwave.functions.params import READINGS, Chunking, CycleParams, SeriesSpec
 from loadwave.operators.chunks import CHUNK, PART, assign_chunks, halo_rows
 from loadwave.operators.detect import AHEAD, clean_values, grade, has_keys
+from loadwave.sources.tables import shared_dir
 
 SWEEP_COLUMNS = ["qty_full", "qty_high", "qty_mid", "qty_low", "qty_rest"]
 
@@ -41,28 +42,10 @@ def sweep_params(sets: DataFrame) -> list[tuple[int, CycleParams]]:
     ]
 
 
-def graded_rows(
-    readings: DataFrame,
-    param_sets: list[tuple[int, CycleParams]],
-    spec: SeriesSpec = READINGS,
-    chunking: Chunking | None = None,
-) -> DataFrame:
-    """Readings of real series with one drop-grade column ``_g{set_id}`` per parameter set."""
-    chunking = chunking or Chunking()
+def _window_pass(rows: DataFrame, param_sets: list[tuple[int, CycleParams]], spec: SeriesSpec) -> DataFrame:
+    """Per-set states, turning points and carried peaks inside each chunk (main rows only)."""
     keys = list(spec.keys)
     v = F.col(spec.value)
-    rows = clean_values(readings.where(has_keys(spec)), spec)
-    rows, chunked = assign_chunks(rows, spec, chunking)
-    if chunked:
-        behind = max(p.window_rows for _, p in param_sets) - 1
-        halo = halo_rows(rows, spec, behind=behind, ahead=AHEAD)
-        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.withColumn(PART, F.lit(0)).repartition(n, *keys, CHUNK).unionByName(
-            halo.repartition(n, *keys, CHUNK)
-        )
-    else:
-        rows = rows.withColumn(PART, F.lit(0))
-
     w = Window.partitionBy(*keys, CHUNK).orderBy(F.col(PART).asc(), *[F.col(c).asc_nulls_last() for c in spec.order_cols])
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_main = F.col(PART) == 0
@@ -98,21 +81,11 @@ def graded_rows(
         carried.append(F.lead(F.col(f"_pk{sid}").isNotNull(), 1).over(w).alias(f"_nip{sid}"))
         carried.append(F.last(F.when(is_main, F.col(f"_pk{sid}")), ignorenulls=True).over(running).alias(f"_lp{sid}"))
     carried.append(F.sum(F.when(is_main, 1).otherwise(0)).over(running).alias("_lseq"))
-    out = out.select("*", *carried).where(is_main)
-
-    if chunked:
-        per_chunk = out.where(F.col(CHUNK) >= 0).groupBy(*keys, CHUNK).agg(
-            *[
-                F.max_by(f"_pk{sid}", F.when(F.col(f"_pk{sid}").isNotNull(), F.col("_lseq"))).alias(f"_cl{sid}")
-                for sid, _ in param_sets
-            ]
-        )
-        before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_chunk.select(
-            *keys, CHUNK, *[F.last(f"_cl{sid}", ignorenulls=True).over(before).alias(f"_pp{sid}") for sid, _ in param_sets]
-        )
-        out = out.join(prefix, keys + [CHUNK], "left")
+    return out.select("*", *carried).where(is_main)
+
 
+def _grades(out: DataFrame, param_sets: list[tuple[int, CycleParams]], spec: SeriesSpec, chunked: bool) -> DataFrame:
+    v = F.col(spec.value)
     grades = []
     for sid, p in param_sets:
         peak = F.coalesce(F.col(f"_lp{sid}"), F.col(f"_pp{sid}")) if chunked else F.col(f"_lp{sid}")
@@ -120,7 +93,46 @@ def graded_rows(
         end = F.coalesce(F.col(f"_nip{sid}"), F.lit(False))
         drop = F.when(end & (peak > p.min_peak) & trough.isNotNull(), (peak - trough) / peak)
         grades.append(grade(drop, v, p).alias(f"_g{sid}"))
-    return out.select(*keys, *grades)
+    return out.select(*spec.keys, *grades)
+
+
+def graded_rows(
+    readings: DataFrame,
+    param_sets: list[tuple[int, CycleParams]],
+    spec: SeriesSpec = READINGS,
+    chunking: Chunking | None = None,
+) -> DataFrame:
+    """Readings of real series with one drop-grade column ``_g{set_id}`` per parameter set."""
+    chunking = chunking or Chunking()
+    keys = list(spec.keys)
+    rows = clean_values(readings.where(has_keys(spec)), spec)
+    rows, chunked = assign_chunks(rows, spec, chunking)
+    if not chunked:
+        return _grades(_window_pass(rows.withColumn(PART, F.lit(0)), param_sets, spec), param_sets, spec, False)
+
+    cold = rows.where(F.col(CHUNK) < 0).withColumn(PART, F.lit(0))
+    cold_grades = _grades(_window_pass(cold, param_sets, spec), param_sets, spec, False)
+
+    hot = rows.where(F.col(CHUNK) >= 0)
+    behind = max(p.window_rows for _, p in param_sets) - 1
+    halo = halo_rows(hot, spec, behind=behind, ahead=AHEAD)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot.withColumn(PART, F.lit(0)).repartition(n, *keys, CHUNK).unionByName(halo.repartition(n, *keys, CHUNK))
+    # Read twice below (chunk prefix and grades): checkpointed so the windows run once.
+    shared_dir(rows.sparkSession)
+    out = _window_pass(hot, param_sets, spec).checkpoint(eager=True)
+    per_chunk = out.groupBy(*keys, CHUNK).agg(
+        *[
+            F.max_by(f"_pk{sid}", F.when(F.col(f"_pk{sid}").isNotNull(), F.col("_lseq"))).alias(f"_cl{sid}")
+            for sid, _ in param_sets
+        ]
+    )
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_chunk.select(
+        *keys, CHUNK, *[F.last(f"_cl{sid}", ignorenulls=True).over(before).alias(f"_pp{sid}") for sid, _ in param_sets]
+    )
+    hot_grades = _grades(out.join(prefix, keys + [CHUNK], "left"), param_sets, spec, True)
+    return cold_grades.unionByName(hot_grades)
 
 
 def sweep_summary(
