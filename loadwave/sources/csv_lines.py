@@ -145,7 +145,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == "reject").select("file_name", "line_no", "line", "reason")
 
 
-# Reference SQL for the parsing rules over a ``reading_lines`` view; ``lines_cte``
+# Reference SQL for the parsing rules over a ``reading_lines`` view; ``LINES_CTE_SQL``
 # ends in ``parsed`` with one row per line: kind, reason and the typed fields.
 LINES_CTE_SQL = r"""
 WITH l AS (
