@@ -11,6 +11,7 @@ from loadwave.operators.detect import annotate_cycles
 from loadwave.plans.common import readings, table_path
 from loadwave.plans.cycles import CYCLE_SUMMARY_SQL, EVENTS_CTE_SQL, turning_point_counts_of
 from loadwave.sources.readings import read_units
+from loadwave.sources.tables import join_small
 
 KEYS = ["Unit", "RunNumber"]
 
@@ -166,3 +167,64 @@ GROUP BY g.plant
 
 def turning_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return turning_point_counts_of(annotate_cycles(readings(spark, data_dir)))
+
+
+def capacity_exceedances(spark: SparkSession, data_dir: str, broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Readings above the unit's rated capacity, per run of a registered unit with a known rating.
+
+    Flags sentinel spikes and meter faults. The register (one row per unit) is
+    joined to the readings with a size-checked broadcast, then the runs are
+    aggregated with partial aggregation.
+    """
+    units = read_units(spark, table_path(data_dir, "generating_units")).where(F.col("capacity_mw").isNotNull())
+    units = units.select(F.col("unit").alias("Unit"), "capacity_mw")
+    r = readings(spark, data_dir).where(F.col("RunNumber").isNotNull())
+    joined = join_small(r.withColumn("MWSEL", nan_to_null("MWSEL")), units, ["Unit"], "inner", broadcast_limit)
+    above = F.col("MWSEL") > F.col("capacity_mw")
+    return joined.groupBy(*KEYS).agg(
+        F.first("capacity_mw").alias("capacity_mw"),
+        F.count("MWSEL").alias("n_readings"),
+        count_where(above).alias("n_above"),
+        F.max("MWSEL").alias("max_load"),
+        (F.max("MWSEL") / F.first("capacity_mw")).alias("max_ratio"),
+    )
+
+
+CAPACITY_EXCEEDANCES_SQL = """
+SELECT r.Unit, r.RunNumber, any_value(g.capacity_mw) AS capacity_mw,
+  count(CASE WHEN isnan(r.MWSEL) THEN NULL ELSE r.MWSEL END) AS n_readings,
+  count(*) FILTER (WHERE NOT isnan(r.MWSEL) AND r.MWSEL > g.capacity_mw) AS n_above,
+  max(CASE WHEN isnan(r.MWSEL) THEN NULL ELSE r.MWSEL END) AS max_load,
+  max(CASE WHEN isnan(r.MWSEL) THEN NULL ELSE r.MWSEL END) / any_value(g.capacity_mw) AS max_ratio
+FROM mwsel_readings r JOIN generating_units g ON r.Unit = g.unit
+WHERE g.capacity_mw IS NOT NULL AND r.RunNumber IS NOT NULL
+GROUP BY r.Unit, r.RunNumber
+"""
+
+
+def fuel_cycle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cycle counts per fuel type: run summaries joined to the register by exact unit code.
+
+    Runs of units missing from the register form one row with a NULL fuel.
+    """
+    runs = summary.cycle_summary(annotate_cycles(readings(spark, data_dir)))
+    units = read_units(spark, table_path(data_dir, "generating_units")).select(
+        F.col("unit").alias("_reg_unit"), "fuel"
+    )
+    joined = runs.join(units, runs["Unit"] == units["_reg_unit"], "left")
+    return joined.groupBy("fuel").agg(
+        F.count_distinct("Unit").alias("n_units"),
+        F.count(F.lit(1)).alias("n_runs"),
+        *[F.sum(c).cast("long").alias(c) for c in summary.SUMMARY_COLUMNS],
+    )
+
+
+FUEL_CYCLE_TOTALS_SQL = f"""
+WITH s AS ({CYCLE_SUMMARY_SQL})
+SELECT g.fuel, count(DISTINCT s.Unit) AS n_units, count(*) AS n_runs,
+  sum(QtyFullCycles)::BIGINT AS QtyFullCycles, sum(QtyPartialCycles_75)::BIGINT AS QtyPartialCycles_75,
+  sum(QtyPartialCycles_50)::BIGINT AS QtyPartialCycles_50, sum(QtyPartialCycles_10)::BIGINT AS QtyPartialCycles_10,
+  sum(QtyPartialCycles_0)::BIGINT AS QtyPartialCycles_0
+FROM s LEFT JOIN generating_units g ON s.Unit = g.unit
+GROUP BY g.fuel
+"""
