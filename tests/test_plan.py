@@ -26,3 +26,11 @@ def test_scan_reads_only_needed_columns(spark, small):
 
     plan = _plan(series_inventory(spark, small))
     assert "PushedFilters: [IsNotNull(Unit), IsNotNull(RunNumber)]" in plan, plan
+
+
+def test_chunked_plan_reads_checkpointed_hot_windows(spark, odd):
+    df = annotate_cycles(readings(spark, odd), chunking=Chunking(chunk_rows=250))
+    plan = _plan(df)
+    assert "ExistingRDD" in plan, plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
