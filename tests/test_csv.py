@@ -1,7 +1,6 @@
 """CSV export lines: parsing rules, rejects and the export round trip."""
 
 import datetime as dt
-import math
 import re
 
 import duckdb

@@ -7,7 +7,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadwave.functions.params import Chunking
 from loadwave.operators.detect import annotate_cycles, cycle_events
