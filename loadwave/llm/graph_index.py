@@ -20,11 +20,11 @@ def diverse(base: np.ndarray, found: np.ndarray, vectors: np.ndarray, degree: in
     ``found`` has candidate nodes (-1: none). Near copies of one another thus leave
     room for links to other regions, which keeps the graph connected.
     """
-    sims = np.where(found >= 0, np.einsum("bd,bcd->bc", base, vectors[found]), -2.0)
+    sims = np.where(found >= 0, (vectors[found] @ base[:, :, None])[:, :, 0], -2.0)
     order = np.argsort(-sims, axis=1, kind="stable")
     found, sims = np.take_along_axis(found, order, 1), np.take_along_axis(sims, order, 1)
     near = vectors[found]
-    between = np.einsum("bcd,bed->bce", near, near)
+    between = near @ near.transpose(0, 2, 1)
     kept = np.zeros(found.shape, dtype=bool)
     for i in range(found.shape[1]):
         covered = (kept & (between[:, i] > sims[:, i, None])).any(axis=1)
@@ -68,8 +68,42 @@ class GraphIndex:
                     found.append(index.search(vectors[new], BUILD_BEAM, lowest=k)[0])
                 index._link(k, new, np.concatenate(found, axis=1))
             done = int(batch[-1]) + 1
+        index._reach_all()
         return index
 
+    def _reach_all(self) -> None:
+        """Give every vector that no path from the entry leads to a link from its nearest neighbour that has one."""
+        layer = self.layers[0]
+        while True:
+            met = np.zeros(len(layer) + 1, dtype=bool)
+            met[[self.entry, -1]] = True
+            front = np.array([self.entry])
+            while len(front):
+                near = np.unique(layer[front])
+                front = near[~met[near]]
+                met[front] = True
+            lost = np.flatnonzero(~met[:-1])
+            if not len(lost):
+                break
+            out = layer[lost]
+            linked = np.where(met[out] & (out >= 0), 1, 0)
+            first = linked.argmax(axis=1)  # neighbours stand from near to far
+            ok = linked[np.arange(len(lost)), first] == 1
+            if not ok.any():
+                lost, parents = lost[:1], np.array([self.entry])
+            else:
+                lost, parents = lost[ok], out[np.arange(len(lost)), first][ok]
+            order = np.argsort(parents, kind="stable")
+            lost, parents = lost[order], parents[order]
+            _, start, count = np.unique(parents, return_index=True, return_counts=True)
+            place = np.arange(len(lost)) - np.repeat(start, count)
+            more = np.full((len(layer), int(count.max())), -1, dtype=layer.dtype)
+            more[parents, place] = lost
+            layer = np.concatenate([layer, more], axis=1)
+        full = np.argsort(layer < 0, axis=1, kind="stable")
+        width = max(1, int((layer >= 0).sum(axis=1).max(initial=0)))
+        self.layers[0] = np.take_along_axis(layer, full, 1)[:, :width]
+
     def _link(self, k: int, new: np.ndarray, found: np.ndarray) -> None:
         layer = self.layers[k]
         degree = layer.shape[1]
@@ -82,7 +116,7 @@ class GraphIndex:
         nodes, first, counts = np.unique(target, return_index=True, return_counts=True)
         for lo in range(0, len(nodes), BATCH):
             part, c = nodes[lo : lo + BATCH], counts[lo : lo + BATCH]
-            most = min(int(c.max()), 2 * BUILD_BEAM)
+            most = min(int(c.max()), 2 * LOWEST_DEGREE)
             at = np.arange(most)[None, :]
             back = np.where(at < c[:, None], source[np.minimum(first[lo : lo + BATCH, None] + at, len(source) - 1)], -1)
             old = layer[part]
@@ -98,7 +132,7 @@ class GraphIndex:
         for k in range(len(self.layers) - 1, lowest, -1):
             while True:
                 near = self.layers[k][at]
-                sims = np.where(near >= 0, np.einsum("qd,qcd->qc", queries, self.vectors[near]), -2.0)
+                sims = np.where(near >= 0, (self.vectors[near] @ queries[:, :, None])[:, :, 0], -2.0)
                 top = sims.argmax(axis=1)
                 better = sims[rows, top] > best
                 if not better.any():
