@@ -4,7 +4,8 @@ The suffixes of all texts (here: the word sequences from every word on) are divi
 by prefixes of variable length: a prefix grows while its last word is a frequent one,
 so the suffixes below any prefix fit in memory. Each group sorts its suffixes and
 reads the tree off the common lengths of neighbours; nodes as deep as the window are
-the repeats, and each knows its smallest document.
+the repeats, and each knows its smallest document. A leaf has a byte for each word and
+the hash of the whole window, which together tell different windows apart.
 
 Suffixes whose window occurs once can't lie under such a node. A census of short
 window codes drops them first, so only repeated text takes part. Documents are
@@ -32,6 +33,16 @@ FREQUENT = 1 / 1024
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Integers as one run of bytes per byte position; runs of leading zeros then compress away in a shuffle."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def from_planes(data: bytes, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).reshape(-1)
+
+
 class Windows:
     """The distinct windows of a chunk in hash order, with all their places."""
 
@@ -94,11 +105,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         order, at = found.by_slice(parts)
         codes = (found.hashes[order] >> np.uint64(32)).astype(np.uint32)
         return pa.table({"chunk": pa.array(np.full(parts, group["chunk"][0].as_py(), np.int32)), "part": np.arange(parts, dtype=np.int32),
-                         "codes": [codes[at[k] : at[k + 1]].tobytes() for k in range(parts)]})
+                         "codes": [to_planes(np.diff(codes[at[k] : at[k + 1]], prepend=np.uint32(0))) for k in range(parts)]})
 
     def repeats(group: pa.Table) -> pa.Table:
         blobs = group["codes"].to_pylist()
-        codes = np.frombuffer(b"".join(blobs), np.uint32)
+        codes = np.concatenate([np.cumsum(from_planes(b, np.uint32), dtype=np.uint32) for b in blobs])
         again = np.zeros(len(codes), dtype=bool)
         order = np.argsort(codes, kind="stable")
         same = codes[order][1:] == codes[order][:-1]
@@ -129,19 +140,19 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         home = (prefix % np.uint64(parts)).astype(np.int64)
         order = np.argsort(home, kind="stable")
         at = np.searchsorted(home[order], np.arange(parts + 1))
-        leaf = np.concatenate([codes.astype(">u2").view(np.uint8).reshape(-1, 2 * window),
+        leaf = np.concatenate([(words >> np.uint64(56)).astype(np.uint8),
                                found.hashes[keep].astype(">u8").view(np.uint8).reshape(-1, 8)], axis=1)[order]
         least = found.least[keep][order]
         full = np.flatnonzero(np.diff(at))
         return pa.table({"chunk": pa.array(np.full(len(full), group["chunk"][0].as_py() if len(group) else 0, np.int32)),
                          "home": full.astype(np.int32),
                          "leaves": pa.array([leaf[at[k] : at[k + 1]].tobytes() for k in full], pa.binary()),
-                         "least": pa.array([least[at[k] : at[k + 1]].tobytes() for k in full], pa.binary())})
+                         "least": pa.array([to_planes(least[at[k] : at[k + 1]]) for k in full], pa.binary())})
 
     def tree(group: pa.Table) -> pa.Table:
-        width = 2 * window + 8
+        width = window + 8
         leaves = np.frombuffer(b"".join(group["leaves"].to_pylist()), np.uint8).reshape(-1, width)
-        least = np.frombuffer(b"".join(group["least"].to_pylist()), np.int64)
+        least = np.concatenate([from_planes(b, np.int64) for b in group["least"].to_pylist()])
         order = np.argsort(np.ascontiguousarray(leaves).view(f"S{width}").reshape(-1), kind="stable")
         ordered = leaves[order]
         # Neighbours that agree in the whole window hang below one node of that depth.
@@ -152,7 +163,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         hashes = np.ascontiguousarray(leaves[:, -8:]).view(">u8").reshape(-1).astype(np.uint64)
         earlier = node_least < least
         ends = np.cumsum([len(b) // 8 for b in group["least"].to_pylist()])[:-1]
-        rows = [(h[e].tobytes(), n[e].tobytes()) for h, n, e in
+        rows = [(h[e].tobytes(), to_planes(n[e])) for h, n, e in
                 zip(np.split(hashes, ends), np.split(node_least, ends), np.split(earlier, ends), strict=True)]
         return pa.table({"chunk": group["chunk"], "hashes": pa.array([r[0] for r in rows], pa.binary()),
                          "least": pa.array([r[1] for r in rows], pa.binary())})
@@ -167,7 +178,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         hashes = np.frombuffer(b"".join(nodes["hashes"].to_pylist()), np.uint64)
         least = found.least.copy()
         at = np.searchsorted(found.hashes, hashes)
-        least[at] = np.minimum(least[at], np.frombuffer(b"".join(nodes["least"].to_pylist()), np.int64))
+        least[at] = np.minimum(least[at], np.concatenate([from_planes(b, np.int64) for b in nodes["least"].to_pylist()] or [hashes.astype(np.int64)]))
         owner = found.ids[found.row]
         hit = found.place[(owner > least[found.code]) & (owner != NO_DOCUMENT)]
         edge = np.zeros(len(found.words) + 1, dtype=np.int64)
