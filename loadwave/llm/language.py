@@ -148,9 +148,12 @@ def train_language_model(labelled: DataFrame, sample: int = 4000, most_chars: in
     The rows are those with the smallest hash of their text, an even and repeatable
     draw. Both bounds limit training only. Without labelled texts there is no model.
     """
+    drawn = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
+    # Only hashes meet to find the last one drawn; then just the sampled texts leave their tasks.
+    last = drawn.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(F.xxhash64("text").alias("draw"), F.left("text", F.lit(most_chars)).alias("text"), "lang")
+        drawn.where(F.col("draw") <= last)
+        .select("draw", F.left("text", F.lit(most_chars)).alias("text"), "lang")
         .orderBy("draw", "lang")
         .limit(sample)
         .collect()

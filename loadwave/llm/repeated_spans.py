@@ -35,7 +35,7 @@ NO_DOCUMENT = np.iinfo(np.int64).max
 
 def to_planes(values: np.ndarray) -> bytes:
     """Integers as one run of bytes per byte position; runs of leading zeros then compress away in a shuffle."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def from_planes(data: bytes, dtype: type) -> np.ndarray:
