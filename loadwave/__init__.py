@@ -15,6 +15,7 @@ single hot run never lands in one task.
 from loadwave.functions.params import CycleParams, SeriesSpec, Chunking
 from loadwave.operators.detect import annotate_cycles, cycle_events
 from loadwave.operators.summary import cycle_summary, observed_cycle_summary
+from loadwave.plans.jobs import detect_cycles
 
 __all__ = [
     "CycleParams",
@@ -23,5 +24,6 @@ __all__ = [
     "annotate_cycles",
     "cycle_events",
     "cycle_summary",
+    "detect_cycles",
     "observed_cycle_summary",
 ]

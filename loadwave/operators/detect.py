@@ -55,6 +55,9 @@ AHEAD = 2
 # the running sum of squared deviations from the running mean.
 RUN_COUNT = "_n_run"
 RUN_M2 = "_m2_run"
+#: Least and greatest value so far: equal ones mean a deviation of exactly 0, however the run is split.
+RUN_LEAST = "_least_run"
+RUN_MOST = "_most_run"
 
 DERIVED = [
     "running_avg",
@@ -174,6 +177,8 @@ def _local_pass(rows: DataFrame, spec: SeriesSpec, params: CycleParams) -> DataF
         F.avg(main_v).over(running).alias("_lavg"),
         F.stddev_samp(main_v).over(running).alias("_lsd"),
         F.var_samp(main_v).over(running).alias("_lvar"),
+        F.min(main_v).over(running).alias("_lmin"),
+        F.max(main_v).over(running).alias("_lmax"),
         F.count(main_peak).over(running).alias("_lpk"),
         F.last(main_peak, ignorenulls=True).over(running).alias("_llast"),
         F.count(F.when(stretch_start, 1)).over(running).alias("_lstr"),
@@ -193,6 +198,8 @@ def _chunk_prefix(local: DataFrame, spec: SeriesSpec) -> DataFrame:
             F.count(v).alias("_nv"),
             F.avg(v).alias("_mean"),
             (F.var_pop(v) * F.count(v)).alias("_m2"),
+            F.min(v).alias("_min"),
+            F.max(v).alias("_max"),
             F.count("max_mwsel").alias("_npk"),
             F.max("_lstr").alias("_nstr"),
             F.max_by("max_mwsel", F.when(F.col("max_mwsel").isNotNull(), F.col("_lseq"))).alias("_lastpk"),
@@ -212,6 +219,8 @@ def _chunk_prefix(local: DataFrame, spec: SeriesSpec) -> DataFrame:
         F.col("_k").alias("_k_p"),
         F.sum(F.col("_nv") * dev).over(before).alias("_s1_p"),
         F.sum(F.col("_m2") + F.col("_nv") * dev * dev).over(before).alias("_s2_p"),
+        F.min("_min").over(before).alias("_min_p"),
+        F.max("_max").over(before).alias("_max_p"),
         F.coalesce(F.sum("_npk").over(before), F.lit(0)).alias("_pk_p"),
         F.coalesce(F.sum("_nstr").over(before), F.lit(0)).alias("_str_p"),
         F.last("_lastpk", ignorenulls=True).over(before).alias("_last_p"),
@@ -239,6 +248,11 @@ def _finish(
         delta = F.col("_lavg") - mean_p
         combined_avg = F.when(n_l == 0, mean_p).otherwise((mean_p * nv_p + F.col("_lavg") * n_l) / n)
         combined_m2 = F.when(n_l == 0, m2_p).otherwise(m2_p + m2_l + delta * delta * nv_p * n_l / n)
+        least = F.least("_min_p", "_lmin")
+        most = F.greatest("_max_p", "_lmax")
+        constant = least == most
+        combined_avg = F.when(constant, least).otherwise(combined_avg)
+        combined_m2 = F.when(constant, F.lit(0.0)).otherwise(combined_m2)
         combined_std = F.when(n >= 2, F.sqrt(combined_m2 / (n - 1)))
         running_avg = F.when(nv_p == 0, F.col("_lavg")).otherwise(combined_avg)
         running_std = F.when(nv_p == 0, F.col("_lsd")).otherwise(combined_std)
@@ -251,6 +265,7 @@ def _finish(
     else:
         running_avg = F.col("_lavg")
         running_std = F.col("_lsd")
+        least, most = F.col("_lmin"), F.col("_lmax")
         seq = F.col("_lseq")
         cycle_group = F.col("_lpk")
         max_group = F.col("_llast")
@@ -268,6 +283,8 @@ def _finish(
         stretch.cast("long").alias("stretch_no"),
         n_run.cast("long").alias(RUN_COUNT),
         m2_run.alias(RUN_M2),
+        least.alias(RUN_LEAST),
+        most.alias(RUN_MOST),
     )
     zscore = F.when(F.col("running_std") == 0, F.lit(0.0)).otherwise(
         (v - F.col("rolling5_avg")) / F.col("running_std")
@@ -275,7 +292,7 @@ def _finish(
     segment_end = F.coalesce(F.col("_next_is_peak"), F.lit(False))
     drop = F.when(
         segment_end & (F.col("max_group") > params.min_peak) & F.col("min_mwsel").isNotNull(),
-        (F.col("max_group") - F.col("min_mwsel")) / F.col("max_group"),
+        F.try_divide(F.col("max_group") - F.col("min_mwsel"), F.col("max_group")),
     )
     out = (
         out.withColumn("zscore", zscore)
@@ -306,7 +323,7 @@ def continue_series(
     local = _local_pass(rows, spec, params)
     out = _finish(local, spec, params, True, prefix)
     inputs = [c for c in rows.columns if c not in (PART, CHUNK)]
-    derived = ["seq", *DERIVED, "segment_end", "grade", "stretch_no", RUN_COUNT, RUN_M2]
+    derived = ["seq", *DERIVED, "segment_end", "grade", "stretch_no", RUN_COUNT, RUN_M2, RUN_LEAST, RUN_MOST]
     return out.select(*inputs, *derived)
 
 
@@ -329,7 +346,7 @@ def annotate_cycles(
     chunking = chunking or Chunking()
     derived = ["seq", *DERIVED, "segment_end", "grade", "stretch_no"]
     if keep_state:
-        derived += [RUN_COUNT, RUN_M2]
+        derived += [RUN_COUNT, RUN_M2, RUN_LEAST, RUN_MOST]
     columns = [*readings.columns, *derived]
     rows = clean_values(readings.where(has_keys(spec)), spec)
     rows, chunked = assign_chunks(rows, spec, chunking)

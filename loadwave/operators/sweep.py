@@ -91,7 +91,7 @@ def _grades(out: DataFrame, param_sets: list[tuple[int, CycleParams]], spec: Ser
         peak = F.coalesce(F.col(f"_lp{sid}"), F.col(f"_pp{sid}")) if chunked else F.col(f"_lp{sid}")
         trough = F.col(f"_tr{sid}")
         end = F.coalesce(F.col(f"_nip{sid}"), F.lit(False))
-        drop = F.when(end & (peak > p.min_peak) & trough.isNotNull(), (peak - trough) / peak)
+        drop = F.when(end & (peak > p.min_peak) & trough.isNotNull(), F.try_divide(peak - trough, peak))
         grades.append(grade(drop, v, p).alias(f"_g{sid}"))
     return out.select(*spec.keys, *grades)
 

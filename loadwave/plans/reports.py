@@ -9,7 +9,7 @@ from loadwave.functions.columns import count_where, nan_to_null
 from loadwave.operators import summary
 from loadwave.operators.detect import annotate_cycles
 from loadwave.plans.common import readings, table_path
-from loadwave.plans.cycles import CYCLE_SUMMARY_SQL, EVENTS_CTE_SQL, turning_point_counts_of
+from loadwave.plans.cycles import CYCLE_SUMMARY_SQL, EVENTS_CTE_SQL
 from loadwave.sources.readings import read_units
 from loadwave.sources.tables import join_small
 
@@ -165,10 +165,6 @@ GROUP BY g.plant
 """
 
 
-def turning_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return turning_point_counts_of(annotate_cycles(readings(spark, data_dir)))
-
-
 def capacity_exceedances(spark: SparkSession, data_dir: str, broadcast_limit: int = 1_000_000) -> DataFrame:
     """Readings above the unit's rated capacity, per run of a registered unit with a known rating.
 

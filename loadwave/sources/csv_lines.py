@@ -60,7 +60,8 @@ def _parse_time(field: Column) -> Column:
     ts = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)")
     )
-    return F.when(field.rlike(_TIME_RE), ts)
+    # Second 60 and year 0 would otherwise pass as other times.
+    return F.when(field.rlike(_TIME_RE) & (part(18, 2) < 60) & (part(1, 4) > 0), ts)
 
 
 def classify_lines(lines: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:

@@ -140,3 +140,13 @@ def test_empty_input(spark):
     assert cycle_events(df).count() == 0
     assert cycle_summary(annotate_cycles(df)).count() == 0
     assert cycle_events(df).columns[:4] == ["Local_time", "Unit", "RunNumber", "MWSEL"]
+
+
+def test_constant_run_has_no_deviation_when_split(spark):
+    from loadwave import Chunking
+
+    rows = spark.range(300).selectExpr(
+        "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, id) AS Local_time", "'U' AS Unit", "1L AS RunNumber", "100.1D AS MWSEL"
+    )
+    out = annotate_cycles(rows, chunking=Chunking(chunk_rows=37))
+    assert out.where("running_std != 0 or zscore != 0").count() == 0
