@@ -12,6 +12,8 @@ from loadwave.sources.tables import shared_dir
 #: Space and the control characters tab to carriage return, as a regular expression class and as text.
 BLANK_CLASS = r"[\x20\x09-\x0D]"
 BLANKS = " \t\n\x0b\f\r"
+#: Rows and bytes of a batch that moves between Spark and Python while rows are stored.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -23,9 +25,19 @@ def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
     Later steps read the stored rows, so a lost executor costs no recomputation.
+    Texts go to Python functions in small batches, so long ones don't fill an
+    executor's memory; the session's own limits hold again afterwards.
     """
+    conf = df.sparkSession.conf
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    before = {name: conf.get(name) for name in BATCH_LIMITS}
+    for name, value in BATCH_LIMITS.items():
+        conf.set(name, value)
+    try:
+        return df.checkpoint()
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

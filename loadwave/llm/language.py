@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,8 @@ BUCKETS = 1 << 13
 ORDERS = (1, 2, 3, 4)
 #: Factor on the mean embedding, which is small where a text has many different subwords.
 SCALE = np.float32(10)
+#: Bytes of text scored at a time, which bounds the work arrays of a task.
+SLICE_BYTES = 1 << 17
 
 
 def subword_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -173,16 +174,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0), "lang_sure": F.lit(False)})
 
-    @F.pandas_udf("lang_pred string, lang_score double, lang_sure boolean")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in batches:
-            batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(series, type=pa.large_string())], ["text"])
-            p = np.concatenate([model.scores(part.column(0)) for part in slices(batch, "text")] or
+    @F.arrow_udf("lang_pred string, lang_score double, lang_sure boolean")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            batch = pa.RecordBatch.from_arrays([texts], ["text"])
+            p = np.concatenate([model.scores(part.column(0)) for part in slices(batch, "text", SLICE_BYTES)] or
                                [np.zeros((0, len(model.languages)))])
-            best = p.argmax(axis=1)
             score = p.max(axis=1, initial=0)
-            yield pd.DataFrame({"lang_pred": np.array(model.languages, dtype=object)[best], "lang_score": score,
-                                "lang_sure": score >= model.least_score})
+            names = pa.array(model.languages, pa.string()).take(pa.array(p.argmax(axis=1)))
+            yield pa.StructArray.from_arrays([names, pa.array(score), pa.array(score >= model.least_score)],
+                                             names=["lang_pred", "lang_score", "lang_sure"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (

@@ -134,7 +134,7 @@ def tokenize_pieces(
                     rows.append((doc_id.as_py(), piece, at, end - at, ids[at:end].tobytes()))
                     at = end
                 held += len(ids)
-                if held > 1 << 21:
+                if held > 1 << 19:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
                     rows, held = [], 0
             if rows:
