@@ -14,15 +14,18 @@ def warehouse(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), or the one given to ``setCheckpointDir``.
 
-    When the session names none, a folder inside the warehouse is used and
+    When the session has neither, a folder inside the warehouse is used and
     registered as the checkpoint folder, so checkpoints never land on a
     machine-local temporary path.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    chosen = spark.sparkContext.getCheckpointDir()
+    if chosen:
+        return chosen.rstrip("/").rsplit("/", 1)[0]  # Spark adds a folder of its own for each application
     path = f"{warehouse(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path
