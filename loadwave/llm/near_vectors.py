@@ -22,7 +22,7 @@ from loadwave.llm.graph_index import GraphIndex
 
 LEAST_SHARDS = 8
 SHARD_ROWS = 100_000
-QUERY_ROWS = 2048
+QUERY_ROWS = 8192
 
 
 def unit_rows(column: pa.ChunkedArray) -> np.ndarray:
@@ -51,7 +51,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999)
         & F.exists("embedding", lambda x: x != 0)
     )
     groups = cut(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    shards = max(LEAST_SHARDS, -(-groups.count() // SHARD_ROWS))
+    n_groups = groups.count()
+    shards = max(LEAST_SHARDS, -(-n_groups // SHARD_ROWS))
     groups = groups.withColumn("dims", F.size("embedding"))
 
     def build(group: pa.Table) -> pa.Table:
@@ -73,7 +74,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999)
         return pa.table({"dims": group["dims"][:1], "queries": [unit_rows(group["embedding"]).tobytes()],
                          "query_ids": [group["id"].to_numpy().tobytes()]})
 
-    blocks = -(-groups.count() // QUERY_ROWS) or 1
+    blocks = -(-n_groups // QUERY_ROWS) or 1
     queries = (
         groups.withColumn("block", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int"))
         .groupBy("dims", "block")
