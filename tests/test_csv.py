@@ -93,6 +93,8 @@ MADE_UP = [
     ("a.csv", 15, "2025-02-30 00:00:11,U1,1,1.0"),
     ("a.csv", 16, "2025-01-03 00:00:12,U1,2,1.2.3"),
     ("a.csv", 17, "﻿Local_time,Unit,RunNumber,MWSEL"),
+    ("a.csv", 18, "2025-01-03 10:00:60,U1,1,1.0"),
+    ("a.csv", 19, "0000-01-03 10:00:00,U1,1,1.0"),
     ("b.csv", 1, "time,unit,run,load"),
     ("b.csv", 2, "2025-01-03 00:00:01,U2,1,10.5"),
     ("b.csv", 3, ""),
@@ -118,6 +120,7 @@ def test_made_up_lines(spark):
     assert reasons[("a.csv", 10)] == "bad_run"
     assert reasons[("a.csv", 11)] == "bad_value"
     assert reasons[("a.csv", 17)] == "bad_time"
+    assert reasons[("a.csv", 18)] == "bad_time" and reasons[("a.csv", 19)] == "bad_time"
     assert reasons[("b.csv", 2)] == "bad_header" and reasons[("b.csv", 3)] == "bad_header"
     units = {r[1]: r[3] for r in accepted}
     assert units[6] == " U1 " and units[5] == "U1"
