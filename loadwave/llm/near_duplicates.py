@@ -2,9 +2,11 @@
 
 Under each permutation of the shingle hashes both the smallest and the largest
 value are kept, so half the permutations give a full signature. Signatures are cut
-into bands; documents that agree in a band meet its first document, and loose
-clusters arise from those that look alike by their signatures. Inside a cluster the
-full shingle sets decide: every link of the result was confirmed on them.
+into bands; documents that agree in a band meet a leader drawn from it, and loose
+clusters arise from those that look alike by their signatures. Documents not close
+to the leader meet further leaders or each other, so a passage that many texts quote
+does not hide near copies among them. Inside a cluster the full shingle sets decide:
+every link of the result was confirmed on them.
 
 Documents with equal sets are joined first and compared once. A large cluster is
 split into blocks; documents that do not end up in its main component are then
@@ -33,8 +35,12 @@ BANDS = 2 * PERMUTATIONS // BAND_ROWS
 #: Documents of a cluster compared in one task, and documents shared by all its blocks.
 BLOCK = 512
 PIVOTS = 16
-#: Agreement of signatures from which a document joins the cluster of its band's first document.
+#: Agreement of signatures from which a document joins the cluster of its band's leader.
 LOOSE = 0.4
+#: How far the signatures of near duplicates may agree less than their sets do: five standard deviations.
+MARGIN = 0.2
+#: Documents of a band up to which all its pairs are compared in one task.
+PAIRED = 1024
 
 _RNG = np.random.default_rng(41)
 _SCALE = _RNG.integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,6 +118,68 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
+def paired_links(waiting: DataFrame, short: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect the documents of each band (doc_id, band) as all pairs agreeing at ``least`` do."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("band")
+        ids, band = rows["doc_id"].to_numpy(), rows["band"].to_numpy()
+        signature = np.frombuffer(b"".join(rows["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        ends = np.searchsorted(band, band, side="right")
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(ends > np.arange(len(ids)) + 1):
+            equal = np.count_nonzero(signature[i + 1 : ends[i]] == signature[i], axis=1)
+            near = np.flatnonzero(equal >= least * signature.shape[1]) + i + 1
+            a.append(np.full(len(near), i))
+            b.append(near)
+        label = local_components(len(ids), np.concatenate(a), np.concatenate(b))
+        moved = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+
+    sizes = waiting.groupBy("band").agg(F.ceil(F.count("*") / PAIRED).cast("int").alias("blocks"), F.count("*").alias("n"))
+    parts = waiting.count() // PAIRED + 1
+    # Small bands share a task; a large one is cut into blocks, and every two blocks meet in a task.
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    placed = (
+        waiting.join(sizes.where("n > 1"), "band").join(short, "doc_id")
+        .withColumn("part", F.when(F.col("blocks") > 1, F.col("band")).otherwise(F.pmod("band", F.lit(parts))))
+        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("part", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "band", "doc_id", "signature")
+    )
+    return placed.groupBy("part", "low", "high").applyInArrow(run, "a long, b long")
+
+
+def loose_links(one: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that put near duplicates sharing a band into one cluster; ``one`` has doc_id, bands and signature.
+
+    Documents alike enough join their band's leader. Those very close to it are settled: whatever is a
+    near duplicate of them is alike enough to have joined too. The others wait for the next leader while
+    bands are large and leaders settle most of them; what is left then is compared in pairs.
+    """
+    least = percent / 100 - MARGIN
+    loose = min(LOOSE, least)
+    close = min(loose + 1 - least, 1.0)
+    short = one.select("doc_id", "signature")
+    waiting, links = one.select("doc_id", F.explode("bands").alias("band")), None
+    while True:
+        # Drawn by hash, the leader tends to come from the largest group of copies, and from the same one in all bands.
+        leaders = waiting.groupBy("band").agg(
+            F.min_by("doc_id", F.struct(F.xxhash64("doc_id"), "doc_id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+        meets = cut(waiting.join(leaders.drop("n"), "band").where("doc_id != leader"))
+        scored = cut(
+            meets.select("doc_id", "leader").distinct().join(short, "doc_id")
+            .join(short.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other")), "leader")
+            .select("doc_id", "leader", agreement("signature", "other").alias("share"))
+        )
+        joined = scored.where(F.col("share") >= loose).select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+        links = joined if links is None else links.unionByName(joined)
+        waiting = cut(meets.join(scored.where(F.col("share") < close), ["doc_id", "leader"]).select("doc_id", "band"))
+        largest = waiting.groupBy("band").count().agg(F.max("count")).first()[0] or 0
+        if largest <= PAIRED or 2 * waiting.count() > meets.count():
+            break
+    return links.unionByName(cut(paired_links(waiting, short, least))) if largest > 1 else links
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Component of each set under the exact rule 100 * intersection >= percent * union."""
     sizes = np.array([len(s) for s in sets])
@@ -198,16 +266,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         join_small(full, first, same).where("doc_id = first_id")
         .select("doc_id", "bands", "signature").dropDuplicates(["doc_id"])
     )
-    banded = one.select("doc_id", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    meets = cut(banded.join(leaders.drop("n"), "band").where("doc_id != leader").select("doc_id", "leader").distinct())
-    short = one.select("doc_id", "signature")
-    alike = (
-        meets.join(short, "doc_id")
-        .join(short.select(F.col("doc_id").alias("leader"), F.col("signature").alias("other")), "leader")
-        .where(agreement("signature", "other") >= LOOSE)
-    )
-    clusters = components(alike.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    clusters = components(loose_links(one, percent))
     links = confirmed_links(docs, clusters, length, percent)
     copies = full.join(first, same).where("doc_id != first_id").select(
         F.col("doc_id").alias("a"), F.col("first_id").alias("b"))

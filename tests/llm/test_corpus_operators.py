@@ -5,13 +5,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadwave.llm.common_lines import drop_common_lines
 from loadwave.llm.fingerprints import containment, distinct_shingles, merge, resemblance, sketch
 from loadwave.llm.language import identify_languages, train_language_model
 from loadwave.llm.mixing import cycled_weights, mix_sources
-from loadwave.llm.near_duplicates import near_duplicates
+from loadwave.llm.near_duplicates import BAND_ROWS, BANDS, near_duplicates, shingle_sets, signatures
 from loadwave.llm.near_vectors import near_vectors
 from loadwave.llm.packing import best_fit_plan, pack, tokenize_pieces
 from loadwave.llm.personal_data import find_personal_data
@@ -153,6 +154,21 @@ def test_near_duplicates(docs, rows, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_copies_of_a_text_that_longer_ones_quote(spark):
+    short, longer = [f"q{i}" for i in range(80)], np.array([f"w{i}" for i in range(20000)])
+    own = signatures(shingle_sets(pa.array([" ".join(short)]), 1))[0]
+    each = signatures(shingle_sets(pa.array(longer.tolist()), 1))
+    rng, rows = np.random.default_rng(2), []
+    for band in range(BANDS):
+        # A longer text for every band of the short one: its further words leave the band's minima and maxima as they are.
+        low, high = (slice(BAND_ROWS * band + k, BAND_ROWS * (band + 1), 2) for k in (0, 1))
+        fits = (each[:, low] >= own[low]).all(axis=1) & (each[:, high] <= own[high]).all(axis=1)
+        rows.append((band, " ".join([*short, *rng.choice(longer[fits], 320, replace=False)])))
+    rows += [(100, " ".join(short)), (101, " ".join([*short[1:], "other"]))]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()}
+    assert got == {i: min(i, 100) for i, _ in rows}
+
+
 def test_repeated_spans(docs, rows, none):
     texts = {i: (t or "").encode().split() for i, t, *_ in rows if i is not None}
     first = {}
