@@ -135,10 +135,12 @@ def find_personal_data(
     )
     seen = (
         rows.select("doc_id", "tag", "known", F.explode("tokens").alias("t"))
-        .withColumn("kind", F.get(F.filter("known", lambda s: s["start"] == F.col("t.start")), F.lit(0))["kind"])
-        .where(F.col("kind").isNotNull() | ~F.exists("known", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start"))))
-        .select("doc_id", "tag", "kind", "t.context", "t.start", F.regexp_replace("t.value", r"[.,;:!?)\]}\"']+$", "").alias("value"))
-        .where((F.col("context") != "") & (F.length("value") >= 6))
+        .withColumn("seed", F.get(F.filter("known", lambda s: s["start"] == F.col("t.start")), F.lit(0)))
+        .where(F.col("seed").isNotNull() | ~F.exists("known", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start"))))
+        # A seed's value is its whole span, which may hold blanks.
+        .select("doc_id", "tag", "seed.kind", "t.context", "t.start",
+                F.coalesce("seed.value", F.regexp_replace("t.value", r"[.,;:!?)\]}\"']+$", "")).alias("value"))
+        .where((F.col("context") != "") & (F.col("kind").isNotNull() | (F.length("value") >= 6)))
     )
     patterns = score_patterns(seen.select("context", "value", "kind"), rounds, least_seeds, least_score)
     learned = (

@@ -201,6 +201,13 @@ def test_personal_data_by_format_and_context(spark, none):
     assert find_personal_data(none).count() == 0
 
 
+def test_numbers_with_blanks_teach_their_context(spark):
+    # Made-up numbers.
+    rows = [(i, f"just give us a ring +1 (743) 555-38{i:02d} before noon") for i in range(12)] + [(50, "or a ring 743-555-9911, after noon")]
+    got = {r["doc_id"]: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s["kind"], s["value"]) for s in got[50]["learned"]] == [("phone", "743-555-9911")]
+
+
 def test_packing_equals_one_by_one_best_fit(docs, none):
     from tokenizers import Tokenizer
 
