@@ -34,19 +34,27 @@ SPAN = "array<struct<kind:string,start:int,end:int,value:string,context:string>>
 
 
 def located(text: Column, pattern: str, kind: str | None, context: bool = False) -> Column:
-    """All matches with their places in characters, from the texts between and in the matches."""
+    """All matches with their places in characters, from the texts between and in the matches.
+
+    With ``context``, each has the two words before it and, after a line break, the word before it
+    if that is the first of its line. Earlier matches in a row count as one word, ``0``, which no gap holds.
+    """
     parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
 
     def place(p: Column) -> Column:
         def step(acc: Column, i: Column) -> Column:
             gap, hit = F.get(p["gaps"], i), F.get(p["hits"], i)
             start = acc["at"] + F.length(gap)
-            before = F.regexp_extract(lower_ascii(F.right(gap, F.lit(60))), r"(\S+\s+\S+)\s*$", 1) if context else F.lit("")
+            before = F.right(F.concat(acc["before"], lower_ascii(F.right(gap, F.lit(60)))), F.lit(60)) if context else F.lit("")
+            two = F.regexp_replace(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1), r"\s+", " ")
+            words = F.concat(two, F.lit("\n"), F.regexp_extract(before, r"\n[^\S\n]*(\S+)\s*$", 1)) if context else F.lit("")
+            after = F.when(before.rlike(r"0[^\S\n]*$"), before).otherwise(F.concat(before, F.lit("0"))) if context else F.lit("")
             span = F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"),
-                            (start + F.length(hit)).alias("end"), hit.alias("value"), before.alias("context"))
-            return F.struct((start + F.length(hit)).alias("at"), F.concat(acc["out"], F.array(span)).cast(SPAN).alias("out"))
+                            (start + F.length(hit)).alias("end"), hit.alias("value"), words.alias("context"))
+            return F.struct((start + F.length(hit)).alias("at"), F.concat(acc["out"], F.array(span)).cast(SPAN).alias("out"),
+                            after.alias("before"))
 
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"), F.lit("\n").alias("before"))
         steps = F.sequence(F.lit(0), F.size(p["hits"]) - 1)
         return F.when(F.size(p["hits"]) == 0, F.array().cast(SPAN)).otherwise(
             F.aggregate(steps, zero, step, lambda acc: acc["out"]))
@@ -122,7 +130,8 @@ def find_personal_data(
     """Per row of ``docs``: doc_id, ``known`` (spans of the strict formats) and ``learned`` (spans found by context).
 
     A span has kind, start, end (in characters, end exclusive) and value. A
-    pattern is the two words before a token; it counts once at least
+    pattern is the two words before a token, or the only one before it on its
+    line; identifiers among them are all one word. It counts once at least
     ``least_seeds`` different seeds follow it and its score reaches
     ``least_score``. A NULL text is empty and has no spans. Every row comes back,
     repeated rows with equal spans; columns other than doc_id and text are ignored.
@@ -138,7 +147,7 @@ def find_personal_data(
         .withColumn("seed", F.get(F.filter("known", lambda s: s["start"] == F.col("t.start")), F.lit(0)))
         .where(F.col("seed").isNotNull() | ~F.exists("known", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start"))))
         # A seed's value is its whole span, which may hold blanks.
-        .select("doc_id", "tag", "seed.kind", "t.context", "t.start",
+        .select("doc_id", "tag", "seed.kind", F.explode(F.split("t.context", "\n")).alias("context"), "t.start",
                 F.coalesce("seed.value", F.regexp_replace("t.value", r"[.,;:!?)\]}\"']+$", "")).alias("value"))
         .where((F.col("context") != "") & (F.col("kind").isNotNull() | (F.length("value") >= 6)))
     )

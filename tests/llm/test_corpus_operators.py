@@ -208,6 +208,17 @@ def test_numbers_with_blanks_teach_their_context(spark):
     assert [(s["kind"], s["value"]) for s in got[50]["learned"]] == [("phone", "743-555-9911")]
 
 
+def test_contexts_reach_over_other_identifiers_and_line_starts(spark):
+    # Made-up addresses and numbers.
+    rows = [(i, f"Email: u{i}@mail.example Phone: +155501000{i:02d}") for i in range(12)]
+    rows += [(20 + i, f"ask b{i}@mail.example or c{i}@mail.example\nFax: +155502000{i:02d}") for i in range(12)]
+    rows += [(50, "Email: x@mail.example Phone: 5550177"), (51, "see d@mail.example or e(at)mail77.example"), (52, "Fax: 5550178"),
+             (53, "Our office\n Fax: 5550179")]
+    got = {r["doc_id"]: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [[(s["kind"], s["value"]) for s in got[i]["learned"]] for i in range(50, 54)] == [
+        [("phone", "5550177")], [("email", "e(at)mail77.example")], [("phone", "5550178")], [("phone", "5550179")]]
+
+
 def test_packing_equals_one_by_one_best_fit(docs, none):
     from tokenizers import Tokenizer
 
