@@ -99,7 +99,7 @@ def fit(texts: list[str], labels: list[str], dims: int = 16, epochs: int = 12, r
     """Train on labelled texts; every fifth is held back to calibrate scores and the rejection.
 
     ``rejected`` is the share of correctly labelled calibration texts that the
-    rejection score may turn away.
+    rejection score may turn away; with few of them it lies near their lowest score.
     """
     rng = np.random.default_rng(7)
     languages = tuple(sorted(set(labels)))
@@ -138,8 +138,7 @@ def fit(texts: list[str], labels: list[str], dims: int = 16, epochs: int = 12, r
     sharpness = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0), key=loss)
     p = softmax(logits * sharpness)
     right = p.max(axis=1)[p.argmax(axis=1) == truth]
-    floor = 1.2 / max(len(languages), 2)  # hardly better than a guess
-    least = min(float(np.quantile(right, rejected)) if len(right) else floor, floor)
+    least = float(np.quantile(right, rejected)) if len(right) else 0.0
     return LanguageModel(languages, raw.weights, bias, sharpness, least)
 
 

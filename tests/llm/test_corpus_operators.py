@@ -117,6 +117,18 @@ def test_language_of_held_out_texts(docs, none):
     assert {r["lang_pred"] for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    # Invented texts of common words.
+    rng = random.Random(3)
+    common = {"en": "the and river stone walking house with which through bright", "de": "der und fluß straße gehen häuser mit welche durch schön",
+              "pl": "rzeka kamień przez dom chodzić który jasny więc są także"}
+    rows = [(i, " ".join(rng.choices(common[lang].split(), k=60)), lang) for i, lang in enumerate(["en", "de"] * 500 + ["pl"] * 100)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(texts, train_language_model(texts.where("doc_id < 600"))).where("doc_id >= 600").collect()
+    assert np.mean([r["lang_sure"] for r in got if r["lang"] == "pl"]) < 0.05
+    assert np.mean([r["lang_sure"] for r in got if r["lang"] != "pl"]) > 0.95
+
+
 def test_sketches_estimate_likeness(spark):
     a = " ".join(f"w{i}" for i in range(1000))
     b = " ".join(f"w{i}" for i in range(500, 1500))
