@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,10 @@ def gathered_turns(rows: DataFrame) -> DataFrame:
     )
     turns = F.transform(F.array_sort(F.collect_list(turn)), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     return rows.where("conv_id is not null").groupBy("conv_id").agg(turns.alias("turns"))
+
+
+def turn_path(turns: Column) -> Column:
+    """The digests of all turns in a row, 16 bytes each: conversations that begin alike are neighbours in its order."""
+    role, text = (lambda t, c=c: F.coalesce(t[c], F.lit("")) for c in ("role", "text"))
+    digest = lambda t: F.md5(F.concat_ws(":", F.length(role(t)), role(t), text(t)).cast("binary"))
+    return F.unhex(F.array_join(F.transform(turns, digest), ""))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwave.llm.common import cut
+from loadwave.llm.conversations import turn_path
 from loadwave.sources.tables import join_small
 
 #: Bytes of a turn's digest; a conversation's path is the digests of its turns in a row.
@@ -211,13 +212,9 @@ def prefix_trie(conversations: DataFrame, turns_in_task: int = 1 << 20) -> DataF
     a conversation whose turns are empty or NULL ends at the root. ``conv_id`` must be
     unique and not NULL; an empty table has no nodes. Other columns are not looked at.
     """
-    role, text = (lambda t, c=c: F.coalesce(t[c], F.lit("")) for c in ("role", "text"))
     turns = F.coalesce("turns", F.array().cast(conversations.schema["turns"].dataType))
-    paths = cut(conversations.select(
-        "conv_id",
-        F.unhex(F.array_join(F.transform(turns, lambda t: F.md5(F.concat_ws(":", F.length(role(t)), role(t), text(t)).cast("binary"))), "")).alias("path"),
-        F.transform(turns, lambda t: F.length(text(t)).cast("long")).alias("chars"),
-    ))
+    chars = F.transform(turns, lambda t: F.coalesce(F.length(t["text"]), F.lit(0)).cast("long"))
+    paths = cut(conversations.select("conv_id", turn_path(turns).alias("path"), chars.alias("chars")))
     tasks = 1 + (paths.agg(F.sum(F.size("chars") + 1)).first()[0] or 0) // turns_in_task
     ordered = paths.repartitionByRange(tasks, "path", "conv_id").sortWithinPartitions("path", "conv_id")
     parts = cut(ordered.mapInArrow(_stretch, PART))
