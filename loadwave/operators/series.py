@@ -62,11 +62,11 @@ def trend_states(readings: DataFrame, spec: SeriesSpec = READINGS, params: Cycle
     return _columns(readings, spec, params, None, ["zscore5", "zscore_norm", "next_state"])
 
 
-def turning_points(annotated: DataFrame, spec: SeriesSpec = READINGS) -> DataFrame:
-    """Peak and trough rows of annotated readings, with the frame extreme each reports."""
+def turning_points(annotated: DataFrame, spec: SeriesSpec = READINGS, carry: list[str] | None = None) -> DataFrame:
+    """Peak and trough rows of annotated readings, with the frame extreme each reports; ``carry`` columns are kept."""
     kind = F.when(F.col("max_mwsel").isNotNull(), "peak").when(F.col("min_mwsel").isNotNull(), "trough")
     return annotated.where(kind.isNotNull()).select(
-        *spec.keys, "seq", spec.time, kind.alias("kind"), F.coalesce("max_mwsel", "min_mwsel").alias("value")
+        *spec.keys, "seq", spec.time, kind.alias("kind"), F.coalesce("max_mwsel", "min_mwsel").alias("value"), *(carry or [])
     )
 
 
