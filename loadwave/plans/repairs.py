@@ -7,8 +7,6 @@ ten minutes, so a long run is spread over many tasks with exact results.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,8 @@ from loadwave.functions.columns import EPOCH_NTZ, micros, nan_to_null
 from loadwave.plans.common import readings, table_path
 from loadwave.plans.reports import UNREGISTERED_UNITS_SQL, unregistered_units
 from loadwave.sources.readings import read_units
-from loadwave.sources.tables import join_small, read_back, warehouse, write_table
+from loadwave.sources.tables import join_small, warehouse
+from loadwave.sources.versions import Version
 
 KEYS = ["Unit", "RunNumber"]
 #: Values a meter reports instead of a load.
@@ -47,16 +46,11 @@ def repaired_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_repair_job(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
-    """Write the ``repaired_readings`` table and the rows set aside; return the repaired readings as stored.
-
-    The result is read from a folder of this run, so it stays readable after later runs.
-    """
-    root = (tables or f"{warehouse(spark)}/readings_repair_job").rstrip("/")
-    run = f"{root}/_runs/{uuid.uuid4().hex}"
-    write_table(readings(spark, data_dir).where(~_complete()), root, "readings_set_aside")
-    write_table(repaired_readings(spark, data_dir), run, "repaired_readings")
-    stored = read_back(spark, run, "repaired_readings")
-    write_table(stored, root, "repaired_readings")
+    """Write the ``repaired_readings`` table and ``readings_set_aside``; return the repaired readings as stored."""
+    version = Version(spark, tables or f"{warehouse(spark)}/readings_repair_job")
+    version.write(readings(spark, data_dir).where(~_complete()), "readings_set_aside")
+    stored = version.write(repaired_readings(spark, data_dir), "repaired_readings")
+    version.publish()
     return stored
 
 

@@ -6,14 +6,15 @@ from loadwave.operators.summary import cycle_summary
 from loadwave.plans import jobs
 from loadwave.plans.common import readings
 from loadwave.operators.detect import annotate_cycles
+from loadwave.sources.versions import published
 from tests.support import assert_same_rows, spark_rows
 
 
 def test_load_cycle_job_tables(spark, small, scratch_dir):
     first = spark_rows(jobs.load_cycle_job(spark, small, tables=scratch_dir))[1]
     second = spark_rows(jobs.load_cycle_job(spark, small, tables=scratch_dir))[1]
-    events = spark.read.parquet(f"{scratch_dir}/cycle_events")
-    stored = spark.read.parquet(f"{scratch_dir}/cycle_summary")
+    events = published(spark, scratch_dir, "cycle_events")
+    stored = published(spark, scratch_dir, "cycle_summary")
     assert events.count() == readings(spark, small).count()
     assert len(events.columns) == 20
     assert_same_rows(first, second, rel=0, abs_=0)
@@ -24,7 +25,7 @@ def test_load_cycle_job_tables(spark, small, scratch_dir):
 
 def test_csv_job_sets_bad_lines_aside(spark, odd, scratch_dir):
     summary = spark_rows(jobs.csv_load_cycle_job(spark, odd, tables=scratch_dir))[1]
-    rejects = spark.read.parquet(f"{scratch_dir}/readings_csv_rejects")
+    rejects = published(spark, scratch_dir, "readings_csv_rejects")
     assert rejects.count() == jobs.readings_csv_rejects(spark, odd).count() > 0
     observed = {(r[0], r[1]): r[2] for r in jobs.observed_summary_job(spark, odd).collect()}
     assert {(r[0], r[1]): r[2] - 1 for r in summary} == observed
@@ -38,7 +39,7 @@ def test_observed_job_accepts_either_time_spelling(spark, odd):
 
 def test_level_job_writes_levels(spark, small, scratch_dir):
     jobs.level_cycle_summary(spark, small, tables=scratch_dir).collect()
-    levels = spark.read.parquet(f"{scratch_dir}/load_levels")
+    levels = published(spark, scratch_dir, "load_levels")
     assert levels.where(F.col("level") < 0).count() == 0
     assert levels.count() == spark.read.parquet(f"{small}/load_deltas.parquet").count()
 
