@@ -86,13 +86,23 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return out / out.sum(axis=1, keepdims=True)
 
 
-def features(texts: pa.Array) -> np.ndarray:
-    """Share of each subword bucket in each text, as a dense matrix."""
-    out = np.zeros((len(texts), BUCKETS), dtype=np.float32)
+def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The subword buckets that occur in each text and their shares, in order."""
+    keys = [np.zeros(0, dtype=np.int64)]
     for buckets, offsets in subword_buckets(texts):
-        for row in range(len(texts)):
-            out[row] += np.bincount(buckets[offsets[row] : offsets[row + 1]], minlength=BUCKETS)
-    return out / np.maximum(out.sum(axis=1, keepdims=True), 1)
+        keys.append(np.repeat(np.arange(len(texts)) * BUCKETS, np.diff(offsets)) + buckets)
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    edges = np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
+    rows = [(keys[lo:hi] % BUCKETS, counts[lo:hi].astype(np.float32)) for lo, hi in zip(edges[:-1], edges[1:], strict=True)]
+    return [(found.astype(np.uint16), n / np.maximum(n.sum(), 1)) for found, n in rows]
+
+
+def dense(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A few texts' shares as a matrix."""
+    out = np.zeros((len(rows), BUCKETS), dtype=np.float32)
+    for row, (found, share) in zip(out, rows, strict=True):
+        row[found] = share
+    return out
 
 
 def fit(texts: list[str], labels: list[str], dims: int = 16, epochs: int = 12, rejected: float = 0.0005) -> LanguageModel:
@@ -111,14 +121,14 @@ def fit(texts: list[str], labels: list[str], dims: int = 16, epochs: int = 12, r
     soft = np.zeros((dims, len(languages)), dtype=np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
     column = pa.array(texts, pa.large_string())
-    shares = np.concatenate([features(column.slice(lo, 500)) for lo in range(0, len(column), 500)])
+    shares = [row for lo in range(0, len(column), 100) for row in features(column.slice(lo, 100))]
     size = 32
     for epoch in range(epochs):
         rate = 0.5 * (1 - epoch / epochs)
         train = rng.permutation(train)
         for lo in range(0, len(train), size):
             rows = train[lo : lo + size]
-            x = shares[rows]
+            x = dense([shares[row] for row in rows])
             hidden = x @ embeddings * SCALE
             error = softmax(hidden @ soft + bias).astype(np.float32)
             error[np.arange(len(rows)), y[rows]] -= 1
