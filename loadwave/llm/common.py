@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +53,27 @@ def lower_ascii(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The maximal runs of non-blank characters, in order."""
     return F.filter(F.split(text, f"{BLANK_CLASS}+"), lambda w: w != "")
+
+
+def with_others_apart(*used: str) -> Callable:
+    """For functions that add columns to a table: all columns but ``used`` travel in one struct.
+
+    So their names can't clash with those the function uses for itself. The result has
+    the table's columns in their order and then the new ones, which replace others of the same name.
+    """
+
+    def wrap(add_columns: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(add_columns)
+        def wrapped(df: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [c for c in df.columns if c not in used]
+            named = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)]
+            out = add_columns(df.select(*used, *([F.struct(*named).alias("_others")] if named else [])), *args, **kwargs)
+            new = [c for c in out.columns if c not in used and c != "_others"]
+            taken = {c.lower() for c in new}
+            kept = [F.col(c) if c in used else F.col("_others")[f"c{others.index(c)}"].alias(c)
+                    for c in df.columns if c.lower() not in taken]
+            return out.select(*kept, *new)
+
+        return wrapped
+
+    return wrap

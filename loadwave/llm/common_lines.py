@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwave.llm.common import BLANKS, let, lower_ascii, table
+from loadwave.llm.common import BLANKS, cut, let, lower_ascii, table, with_others_apart
+from loadwave.sources.tables import join_small
 
 
+@with_others_apart("doc_id", "text")
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``docs`` with common lines removed from ``text``.
 
@@ -38,7 +40,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         # Two independently seeded hashes: 128 bits keep different lines apart at any corpus size.
         .select("doc_id", "tag", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
-    common = (
+    # Stored first, so that the rows of a very common line can be spread over tasks when they meet it.
+    common = cut(
         found.select("h1", "h2", "doc_id")
         .distinct()
         .groupBy("h1", "h2")
@@ -47,7 +50,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         .drop("n_docs")
     )
     dropped = (
-        found.join(common, ["h1", "h2"])
+        join_small(found, common, ["h1", "h2"])
         .where(F.col("doc_id") < F.col("keeper"))
         .groupBy(F.col("doc_id").alias("_drop_id"), F.col("tag").alias("_drop_tag"))
         .agg(F.collect_set("at").alias("_drop_at"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwave.llm.common import BLANK_CLASS, cut, table
+from loadwave.llm.common import BLANK_CLASS, cut, table, with_others_apart
 from loadwave.sources.tables import join_small
 
 #: Ranges of the sampling key per source for the first running total.
@@ -72,6 +72,7 @@ def source_key(source: Column) -> Column:
     return F.when(source.isNull(), F.lit("")).otherwise(F.concat(F.lit("="), source))
 
 
+@with_others_apart("doc_id", "text", "source")
 def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """``docs`` with the number of ``times`` the mix takes each document.
 
@@ -84,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: int = 3, seed:
     taken together.
     """
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    measured = docs.drop("size", "source_size", "target", "times").withColumns(
+    measured = docs.withColumns(
         {"_source": source_key(F.col("source")), "size": word_count(F.col("text")),
          "_quality": quality(F.col("text")), "_draw": draw}
     )

@@ -11,8 +11,6 @@ result is the same as placing the pieces one by one.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwave.llm.common import cut, table
+from loadwave.llm.common import cut, table, with_others_apart
+from loadwave.llm.vocabularies import BYTE_LEVEL_FILE, byte_level_encoding, vocabulary_path
+from loadwave.sources.tables import join_small
 
-#: How the vocabulary's text is split before merging, given with the vocabulary file.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Parts into which the pieces of one length are divided to rank them.
-PARTS = 64
+#: Pieces of one length that are ranked together, about.
+RANKED_TOGETHER = 1 << 14
 PIECES = "doc_id long, piece int, start long, length int, ids binary"
 
 
@@ -96,38 +94,30 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def load_encoding(path: str):
-    """The tokenizer of a ``.tiktoken`` rank file; strings of special tokens are ordinary text."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def tokenize_pieces(
     docs: DataFrame, vocabulary: str | None = None, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
     """Token ids of every whole text followed by ``end_id``, cut only where longer than ``capacity``.
 
-    ``vocabulary`` is the path of a rank file that every executor can read
-    (default: ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``).
+    ``vocabulary`` is the path of a byte-level tokenizer JSON file that every executor
+    can read (default: ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``).
+    Strings of its special tokens in a text become those tokens.
     Of a cut document, all pieces but the first have full length. One row per
     piece: doc_id, piece (from 0), start (the document's ids before it), length
     and ids (little-endian unsigned 32-bit). A NULL text is empty: one piece with
     the end id. Repeated rows give repeated pieces.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = vocabulary_path(vocabulary, BYTE_LEVEL_FILE)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(path)
+        encoding, _ = byte_level_encoding(path, True)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int32()), ("ids", pa.binary())])
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 at = 0
                 for piece in range(-(-len(ids) // capacity)):
                     end = len(ids) - capacity * ((len(ids) - 1) // capacity - piece)
@@ -143,6 +133,7 @@ def tokenize_pieces(
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
 
+@with_others_apart("doc_id", "piece", "length")
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, packed into few sequences of at most ``capacity``.
 
@@ -151,21 +142,21 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ``sequence_id`` or ``offset`` are replaced; an empty table gives an empty one.
     """
     spark = pieces.sparkSession
-    pieces = cut(pieces.drop("sequence_id", "offset").withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int")))
-    per_part = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
-    counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    pieces = cut(pieces)
+    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(
         best_fit_plan(counts, capacity),
         "_length int, _first long, _end long, _sequence long, _each long, _used long",
     )
+    # Frequent lengths are ranked in as many parts as their number needs.
+    parts = spark.createDataFrame([(length, 1 + n // RANKED_TOGETHER) for length, n in counts.items()], "length int, _parts long")
+    pieces = pieces.join(F.broadcast(parts), "length").withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("_parts")))
+    per_part = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_part")
-    starts = per_part.select("length", "_part", (F.sum("_n").over(before) - F.col("_n")).alias("_before"))
+    starts = cut(per_part.select("length", "_part", (F.sum("_n").over(before) - F.col("_n")).alias("_before")))
     in_part = Window.partitionBy("length", "_part").orderBy("doc_id", "piece")
     ranked = (
-        pieces.withColumn("_row", F.row_number().over(in_part))
-        # Bounded by capacity times PARTS rows.
-        .join(F.broadcast(starts), ["length", "_part"])
+        join_small(pieces.withColumn("_row", F.row_number().over(in_part)), starts, ["length", "_part"])
         .withColumn("_rank", F.col("_before") + F.col("_row") - 1)
     )
     fits = (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
@@ -174,7 +165,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         ranked.join(F.broadcast(plan), fits)
         .withColumn("sequence_id", F.col("_sequence") + F.floor(at / F.col("_each")))
         .withColumn("offset", F.col("_used") + F.pmod(at, F.col("_each")) * F.col("length"))
-        .drop("_part", "_row", "_before", "_rank", "_length", "_first", "_end", "_sequence", "_each", "_used")
+        .drop("_parts", "_part", "_row", "_before", "_rank", "_length", "_first", "_end", "_sequence", "_each", "_used")
     )
 
 

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwave.llm.common import table
+from loadwave.llm.common import table, with_others_apart
 
 #: Cells on the ring; the count table and the placement table are bounded by it.
 CELLS = 8192
@@ -59,6 +59,7 @@ def settle(counts: dict[int, int], shards: int, points: int) -> list[tuple[int,
     return placed
 
 
+@with_others_apart("doc_id", "text")
 def assign_shards(docs: DataFrame, shards: int = 8, points: int = 128) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's gapless place in its shard.
 
@@ -75,8 +76,7 @@ def assign_shards(docs: DataFrame, shards: int = 8, points: int = 128) -> DataFr
     )
     in_cell = Window.partitionBy("_at_cell").orderBy("_hash", "doc_id", "_tag")
     ranked = (
-        docs.drop("shard", "slot")
-        .withColumns({"_hash": ring_hash, "_at_cell": cell, "_tag": F.xxhash64("text")})
+        docs.withColumns({"_hash": ring_hash, "_at_cell": cell, "_tag": F.xxhash64("text")})
         .withColumn("_rank", F.row_number().over(in_cell) - F.lit(1))
     )
     fits = (

@@ -259,6 +259,41 @@ def test_packing_equals_one_by_one_best_fit(docs, none):
     assert pack(tokenize_pieces(none)).count() == 0
 
 
+def test_special_tokens_in_texts_become_those_tokens(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up texts with a special token's string at every place.
+    texts = ["a <|endoftext|> b", "<|endoftext|>start", "end<|endoftext|>", "<|endoftext|><|endoftext|>", "<|endoftext |>"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = tokenize_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        assert np.frombuffer(r["ids"], "<u4").tolist() == tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids + [0]
+    assert np.frombuffer(got[0]["ids"], "<u4").tolist() == [64, 220, 50256, 275, 0]
+
+
+def test_frequent_lengths_are_ranked_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("loadwave.llm.packing.RANKED_TOGETHER", 10)
+    pieces = spark.createDataFrame([(i, 0, 30 + i % 3) for i in range(500)], "doc_id long, piece int, length int")
+    used = defaultdict(list)
+    for p in pack(pieces, 100).collect():
+        used[p["sequence_id"]].append((p["offset"], p["length"]))
+    assert sum(map(len, used.values())) == 500 and len(used) == 167
+    for spans in used.values():
+        assert [at for at, _ in sorted(spans)] == np.cumsum([0] + [n for _, n in sorted(spans)])[:-1].tolist()
+
+
+def test_names_of_other_columns_never_clash(spark):
+    # Invented columns named like those the operators add or use for themselves.
+    names = ["_first", "_cut", "_drop_at", "_end", "_quality", "_hash", "_part", "_others", "rest", "times", "SHARD", "n_lines", "offset", "a.b"]
+    docs = spark.createDataFrame([(i, f"some words {i}", "s", 1, 5, *range(len(names))) for i in range(20)],
+                                 ["doc_id", "text", "source", "piece", "length", *names])
+    for result, added in ((assign_shards(docs), ["shard", "slot"]), (mix_sources(docs, cycled_weights(docs)), ["size", "source_size", "target", "times"]),
+                          (drop_common_lines(docs), ["n_lines", "n_dropped"]), (pack(docs), ["sequence_id", "offset"])):
+        assert result.columns == [c for c in docs.columns if c.lower() not in added] + added
+        r = result.where("doc_id = 3").first()
+        assert all(r[c] == k for k, c in enumerate(names) if c.lower() not in added)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 16))
