@@ -9,20 +9,15 @@ The layout used instead:
 
 * Series with more than ``chunk_rows`` rows ("hot" series) are found with one
   aggregate (partial aggregation, so the hot key is pre-combined on every map
-  task). Their number can never exceed total rows / ``chunk_rows``; the list is
-  broadcast when its size, counted first, is within ``broadcast_limit``.
-* Each row of a hot series gets a chunk id: its time bucket, with a bucket
-  width chosen per series so that a bucket holds about ``chunk_rows`` rows;
-  crowded buckets are cut once more. Rows of other series get chunk ``-1``
-  (the whole series is one chunk).
-* Window functions that look at neighbouring rows need a few rows of the
-  adjacent chunks: the ``behind`` rows right before the chunk's first row and
-  the ``ahead`` rows right after its last row, in series order. These halo
-  rows are picked per chunk with top-k windows (planned as a group limit that
-  runs before the shuffle), numbered with per-chunk row offsets and copied into
-  the chunk they serve. Halo rows are at most ``behind + ahead`` per chunk.
-* Main rows and halo rows are hash-partitioned the same way, so their union
-  keeps that partitioning and the window pass needs no second shuffle.
+  task). Their number can never exceed total rows / ``chunk_rows``.
+* The rows of all hot series are partitioned by range in series order into as many
+  parts as their number asks for, and stored. A chunk is the piece of a series in
+  one part, so chunks hold about ``chunk_rows`` rows however unevenly the readings
+  lie in time. Only rows equal in all order columns can't be told apart and stay together.
+* Window functions that look at neighbouring rows need a few rows of the adjacent
+  chunks. As the parts are sorted, a row's place in its series follows from its place
+  in its part and the small table of chunk sizes. So the same pass that sends each row to
+  its chunk also sends copies of the few border rows to the chunks next to it.
 
 Values that depend on the whole history of a series (row position, running
 mean and deviation, peaks seen so far) are combined from per-chunk aggregates
@@ -32,168 +27,84 @@ with a prefix window over the much smaller chunk table; see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwave.functions.columns import micros
 from loadwave.functions.params import Chunking, SeriesSpec
-from loadwave.sources.tables import join_small
+from loadwave.sources.tables import join_small, shared_dir
 
 CHUNK = "_chunk"
+#: 0 for a chunk's own rows, -1 and 1 for copies of the rows before and after it.
 PART = "_part"
-# Chunk id for rows of a hot series whose time is NULL: they sort last.
-NULL_TIME_CHUNK = 1 << 62
-# A time bucket's chunk id is its index times SPLIT plus its finer sub-bucket, if cut again.
-SPLIT = 1 << 20
-# Most parts a crowded bucket is cut into (quantile boundaries computed per bucket).
-MAX_PARTS = 4096
-
-
-def _order(spec: SeriesSpec) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in spec.order_cols]
-
-
-def _reverse_order(spec: SeriesSpec) -> list[Column]:
-    return [F.col(c).desc_nulls_first() for c in spec.order_cols]
-
-
-def hot_series(df: DataFrame, spec: SeriesSpec, chunking: Chunking) -> DataFrame:
-    """Series with more than ``chunk_rows`` rows, with their bucket origin and width."""
-    t = micros(spec.time)
-    stats = df.groupBy(*spec.keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(t).alias("_t0"),
-        F.max(t).alias("_t1"),
+# monotonically_increasing_id() holds the partition above this many bits, and the row's place in it below.
+PLACE_BITS = 33
+
+
+def _chunk_table(placed: DataFrame, keys: list[str], behind: int, ahead: int) -> DataFrame:
+    """Per chunk: the place of its first row in the series, less that in its part, and the rows it lends to other chunks."""
+    in_series = Window.partitionBy(*keys)
+    before = in_series.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = placed.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    chunks = chunks.select(
+        *keys, CHUNK, "_n", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(in_series).alias("_total")
+    ).persist()
+    end = F.col("_start") + F.col("_n")
+    wanted = F.filter(
+        F.concat(
+            F.transform(F.sequence(F.lit(1), F.lit(behind)), lambda k: F.struct((F.col("_start") - k).alias("seq"), F.lit(-1).alias("part")))
+            if behind else F.array().cast("array<struct<seq: bigint, part: int>>"),
+            F.transform(F.sequence(F.lit(0), F.lit(ahead - 1)), lambda k: F.struct((end + k).alias("seq"), F.lit(1).alias("part")))
+            if ahead else F.array().cast("array<struct<seq: bigint, part: int>>"),
+        ),
+        lambda w: (w["seq"] >= 0) & (w["seq"] < F.col("_total")),
     )
-    span = (F.coalesce(F.col("_t1") - F.col("_t0"), F.lit(0)) + 1).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span * chunking.chunk_rows / F.col("_n"))).cast("long")
-    return stats.where(F.col("_n") > chunking.chunk_rows).select(
-        *spec.keys, F.coalesce(F.col("_t0"), F.lit(0)).alias("_t0"), width.alias("_w")
+    # A wanted row lies in the last chunk that starts at or before it.
+    starts = chunks.select(*keys, F.col("_start").alias("seq"), F.lit(None).cast("int").alias("part"), F.lit(None).cast("long").alias("to"),
+                           F.col(CHUNK).alias("_owner"))
+    wants = chunks.select(*keys, F.col(CHUNK).alias("to"), F.inline(wanted)).select(*keys, "seq", "part", "to", F.lit(None).cast("long").alias("_owner"))
+    up_to = in_series.orderBy("seq", F.col("_owner").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    lent = (
+        starts.unionByName(wants).withColumn("_owner", F.last("_owner", ignorenulls=True).over(up_to)).where("part is not null")
+        .groupBy(*keys, F.col("_owner").alias(CHUNK)).agg(F.collect_list(F.struct("seq", F.col("to"), "part")).alias("_lent"))
     )
+    return chunks.join(lent, [*keys, CHUNK], "left").select(*keys, CHUNK, (F.col("_start") - F.col("_first")).alias("_shift"), "_lent")
 
 
-def assign_chunks(df: DataFrame, spec: SeriesSpec, chunking: Chunking) -> tuple[DataFrame, bool]:
-    """Add the chunk id column; returns the frame and whether any series was split.
+def split_runs(
+    rows: DataFrame, spec: SeriesSpec, chunking: Chunking, behind: int = 0, ahead: int = 0
+) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of short series and, if there are any, of series longer than ``chunk_rows``, cut into chunks.
 
-    Chunks are time buckets whose width is sized from the series' row count and
-    time span. Readings are rarely spread evenly in time, so buckets holding
-    more than twice ``chunk_rows`` rows are cut again at approximate rank
-    quantiles of their times (``percentile_approx``, a bounded sketch merged
-    across tasks) into parts of about ``chunk_rows`` rows. The list of crowded
-    buckets can never exceed total rows / (2 * ``chunk_rows``); it and the
-    boundaries are broadcast only within the limit. Rows sharing one timestamp
-    always stay in one part.
+    Both have the columns ``CHUNK`` (-1 for a whole series, which is one chunk; else
+    ascending in series order) and ``PART``. Chunks of long series also get copies of the ``behind`` rows
+    before and the ``ahead`` rows after them.
     """
-    if not chunking.enabled:
-        return df.withColumn(CHUNK, F.lit(-1).cast("long")), False
-    hot = hot_series(df, spec, chunking).cache()
-    n_hot = hot.count()
-    if n_hot == 0:
-        hot.unpersist()
-        return df.withColumn(CHUNK, F.lit(-1).cast("long")), False
-    side = F.broadcast(hot) if n_hot <= chunking.broadcast_limit else hot
-    joined = df.join(side, list(spec.keys), "left")
-    offset = micros(spec.time) - F.col("_t0")
-    coarse = (
-        F.when(F.col("_w").isNull(), F.lit(-1))
-        .when(F.col(spec.time).isNull(), F.lit(NULL_TIME_CHUNK))
-        .otherwise(F.floor(offset / F.col("_w")))
-        .cast("long")
-    )
-    joined = joined.withColumn("_coarse", coarse)
-    in_time = (F.col("_coarse") >= 0) & (F.col("_coarse") != NULL_TIME_CHUNK)
-    crowded = (
-        joined.where(in_time)
-        .groupBy(*spec.keys, "_coarse")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .where(F.col("_cnt") > 2 * chunking.chunk_rows)
-        .select(*spec.keys, "_coarse", F.ceil(F.col("_cnt") / chunking.chunk_rows).cast("long").alias("_r"))
-    )
-    crowded = crowded.cache()
-    if crowded.count() == 0:
-        crowded.unpersist()
-        chunk = F.when(in_time, F.col("_coarse") * SPLIT).otherwise(F.col("_coarse"))
-        return joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_w", "_coarse"), True
-    # Cut every crowded bucket at rank quantiles of its times: the parts hold
-    # nearly equal row counts however unevenly the readings are spread.
-    parts = int(min(MAX_PARTS, crowded.agg(F.max("_r")).first()[0]))
-    keys = list(spec.keys) + ["_coarse"]
-    bounds = (
-        join_small(joined.where(in_time), crowded.select(*keys), keys, "left_semi", chunking.broadcast_limit)
-        .groupBy(*keys)
-        .agg(F.percentile_approx(micros(spec.time), [i / parts for i in range(1, parts)], 10000).alias("_b"))
-    )
-    joined = join_small(joined, bounds, keys, "left", chunking.broadcast_limit)
-    t = micros(spec.time)
-    fine = F.size(F.filter(F.col("_b"), lambda b: b <= t))
-    sub = F.when(F.col("_b").isNotNull(), fine).otherwise(F.lit(0))
-    chunk = F.when(in_time, F.col("_coarse") * SPLIT + sub).otherwise(F.col("_coarse"))
-    crowded.unpersist()
-    return joined.withColumn(CHUNK, chunk.cast("long")).drop("_t0", "_w", "_coarse", "_b"), True
-
-
-def chunk_table(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Row count, first-row offset and series total for every chunk of a hot series."""
     keys = list(spec.keys)
-    counts = rows.where(F.col(CHUNK) >= 0).groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    return counts.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).withColumn(
-        "_total", F.sum("_cnt").over(whole)
-    )
-
-
-def halo_rows(rows: DataFrame, spec: SeriesSpec, behind: int, ahead: int) -> DataFrame:
-    """Copies of the rows each hot chunk needs from its neighbours.
-
-    Returns the input columns with ``CHUNK`` set to the chunk served and
-    ``PART`` -1 for rows before the chunk and +1 for rows after it.
-    """
-    keys = list(spec.keys)
-    hot = rows.where(F.col(CHUNK) >= 0)
-    cols = [c for c in rows.columns]
-    table = chunk_table(rows, spec)
-
-    in_chunk = Window.partitionBy(*keys, CHUNK)
-    parts = []
-    if ahead > 0:
-        first = (
-            hot.withColumn("_rn", F.row_number().over(in_chunk.orderBy(*_order(spec))))
-            .where(F.col("_rn") <= ahead)
-            .withColumn("_from_end", F.lit(False))
-        )
-        parts.append(first)
-    if behind > 0:
-        last = (
-            hot.withColumn("_rn", F.row_number().over(in_chunk.orderBy(*_reverse_order(spec))))
-            .where(F.col("_rn") <= behind)
-            .withColumn("_from_end", F.lit(True))
-        )
-        parts.append(last)
-    if not parts:
-        return rows.limit(0).withColumn(PART, F.lit(0))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.join(table.select(*keys, CHUNK, "_start", "_cnt"), keys + [CHUNK])
-    local = F.when(F.col("_from_end"), F.col("_cnt") - F.col("_rn") + 1).otherwise(F.col("_rn"))
-    cand = cand.withColumn("_seq", F.col("_start") + local).dropDuplicates(keys + ["_seq"])
-
-    first_seq = F.col("_start") + 1
-    last_seq = F.col("_start") + F.col("_cnt")
-    lo_b = F.greatest(F.lit(1).cast("long"), first_seq - behind)
-    hi_b = first_seq - 1
-    lo_a = last_seq + 1
-    hi_a = F.least(F.col("_total"), last_seq + ahead)
-
-    def span(lo: Column, hi: Column, part: int) -> Column:
-        seqs = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-        return F.transform(seqs, lambda s: F.struct(s.alias("_seq"), F.lit(part).alias(PART)))
-
-    needs = table.select(
-        *keys,
-        F.col(CHUNK).alias("_target"),
-        F.inline(F.concat(span(lo_b, hi_b, -1), span(lo_a, hi_a, 1))),
+    whole = rows.withColumns({CHUNK: F.lit(-1).cast("long"), PART: F.lit(0)})
+    if not chunking.enabled:
+        return whole, None
+    long = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunking.chunk_rows).persist()
+    n_rows = long.agg(F.sum("_n")).first()[0]
+    if n_rows is None:
+        long.unpersist()
+        return whole, None
+    short = join_small(whole, long.select(*keys), keys, "left_anti", chunking.broadcast_limit)
+    order = [F.col(c).asc_nulls_last() for c in (*keys, *spec.order_cols)]
+    shared_dir(rows.sparkSession)
+    placed = (
+        join_small(rows, long.select(*keys), keys, "left_semi", chunking.broadcast_limit)
+        .repartitionByRange(-(-n_rows // chunking.chunk_rows), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_at", F.monotonically_increasing_id())
+        .withColumn(CHUNK, F.shiftright("_at", PLACE_BITS))
+        .checkpoint()
     )
-    halo = cand.join(needs, keys + ["_seq"])
-    return halo.select(*[c for c in cols if c != CHUNK], F.col("_target").alias(CHUNK), F.col(PART))
+    long.unpersist()
+    if not behind and not ahead:
+        return short, placed.drop("_at").withColumn(PART, F.lit(0))
+    own = F.struct(F.col(CHUNK).alias("to"), F.lit(0).alias("part"))
+    lent = F.transform(F.filter("_lent", lambda g: g["seq"] == F.col("_at") + F.col("_shift")), lambda g: F.struct(g["to"].alias("to"), g["part"].alias("part")))
+    table = _chunk_table(placed, keys, behind, ahead)
+    sent = join_small(placed, table, [*keys, CHUNK], "inner", chunking.broadcast_limit).withColumn(
+        "_sent", F.explode(F.concat(F.array(own), F.coalesce(lent, F.array().cast("array<struct<to: bigint, part: int>>")))))
+    return short, sent.select(*rows.columns, F.col("_sent.to").alias(CHUNK), F.col("_sent.part").alias(PART))

@@ -44,8 +44,7 @@ from pyspark.sql import functions as F
 
 from loadwave.functions.columns import nan_to_null
 from loadwave.functions.params import READINGS, STANDARD, Chunking, CycleParams, SeriesSpec
-from loadwave.operators.chunks import CHUNK, PART, assign_chunks, halo_rows
-from loadwave.sources.tables import shared_dir
+from loadwave.operators.chunks import CHUNK, PART, split_runs
 
 # Rows after a chunk needed to settle its last rows: the next row's state and
 # whether the next row is a peak (which needs the state after it).
@@ -349,27 +348,15 @@ def annotate_cycles(
         derived += [RUN_COUNT, RUN_M2, RUN_LEAST, RUN_MOST]
     columns = [*readings.columns, *derived]
     rows = clean_values(readings.where(has_keys(spec)), spec)
-    rows, chunked = assign_chunks(rows, spec, chunking)
-    keys = list(spec.keys)
-    if chunked:
-        # Runs below the threshold: one window pass each, nothing to combine.
-        cold = rows.where(F.col(CHUNK) < 0).withColumn(PART, F.lit(0))
-        out = _finish(_local_pass(cold, spec, params), spec, params, False)
-        # Hot runs: chunks with halo rows. One row more than the frame needs, so the
-        # row before a chunk has its true state.
-        hot = rows.where(F.col(CHUNK) >= 0)
-        halo = halo_rows(hot, spec, behind=params.window_rows, ahead=AHEAD)
-        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        main = hot.withColumn(PART, F.lit(0)).repartition(n, *keys, CHUNK)
-        local = _local_pass(main.unionByName(halo.repartition(n, *keys, CHUNK)), spec, params)
-        # The window output feeds both the chunk prefix and the final rows; a reliable
-        # checkpoint in the shared checkpoint folder keeps it from being computed twice.
-        shared_dir(rows.sparkSession)
-        local = local.checkpoint(eager=True)
-        hot_out = _finish(local, spec, params, True)
-        return out.select(*columns).unionByName(hot_out.select(*columns))
-    out = _finish(_local_pass(rows.withColumn(PART, F.lit(0)), spec, params), spec, params, False)
-    return out.select(*columns)
+    # One row more than the frame needs, so the row before a chunk has its true state.
+    short, long = split_runs(rows, spec, chunking, behind=params.window_rows, ahead=AHEAD)
+    out = _finish(_local_pass(short, spec, params), spec, params, False).select(*columns)
+    if long is None:
+        return out
+    # The window output feeds both the chunk prefix and the final rows; a reliable
+    # checkpoint in the shared checkpoint folder keeps it from being computed twice.
+    local = _local_pass(long, spec, params).checkpoint()
+    return out.unionByName(_finish(local, spec, params, True).select(*columns))
 
 
 def cycle_events(

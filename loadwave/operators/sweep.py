@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwave.functions.params import READINGS, Chunking, CycleParams, SeriesSpec
-from loadwave.operators.chunks import CHUNK, PART, assign_chunks, halo_rows
+from loadwave.operators.chunks import CHUNK, PART, split_runs
 from loadwave.operators.detect import AHEAD, clean_values, grade, has_keys
-from loadwave.sources.tables import shared_dir
 
 SWEEP_COLUMNS = ["qty_full", "qty_high", "qty_mid", "qty_low", "qty_rest"]
 
@@ -106,21 +105,13 @@ def graded_rows(
     chunking = chunking or Chunking()
     keys = list(spec.keys)
     rows = clean_values(readings.where(has_keys(spec)), spec)
-    rows, chunked = assign_chunks(rows, spec, chunking)
-    if not chunked:
-        return _grades(_window_pass(rows.withColumn(PART, F.lit(0)), param_sets, spec), param_sets, spec, False)
-
-    cold = rows.where(F.col(CHUNK) < 0).withColumn(PART, F.lit(0))
-    cold_grades = _grades(_window_pass(cold, param_sets, spec), param_sets, spec, False)
-
-    hot = rows.where(F.col(CHUNK) >= 0)
     behind = max(p.window_rows for _, p in param_sets) - 1
-    halo = halo_rows(hot, spec, behind=behind, ahead=AHEAD)
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot.withColumn(PART, F.lit(0)).repartition(n, *keys, CHUNK).unionByName(halo.repartition(n, *keys, CHUNK))
+    short, long = split_runs(rows, spec, chunking, behind=behind, ahead=AHEAD)
+    short_grades = _grades(_window_pass(short, param_sets, spec), param_sets, spec, False)
+    if long is None:
+        return short_grades
     # Read twice below (chunk prefix and grades): checkpointed so the windows run once.
-    shared_dir(rows.sparkSession)
-    out = _window_pass(hot, param_sets, spec).checkpoint(eager=True)
+    out = _window_pass(long, param_sets, spec).checkpoint()
     per_chunk = out.groupBy(*keys, CHUNK).agg(
         *[
             F.max_by(f"_pk{sid}", F.when(F.col(f"_pk{sid}").isNotNull(), F.col("_lseq"))).alias(f"_cl{sid}")
@@ -131,8 +122,7 @@ def graded_rows(
     prefix = per_chunk.select(
         *keys, CHUNK, *[F.last(f"_cl{sid}", ignorenulls=True).over(before).alias(f"_pp{sid}") for sid, _ in param_sets]
     )
-    hot_grades = _grades(out.join(prefix, keys + [CHUNK], "left"), param_sets, spec, True)
-    return cold_grades.unionByName(hot_grades)
+    return short_grades.unionByName(_grades(out.join(prefix, keys + [CHUNK], "left"), param_sets, spec, True))
 
 
 def sweep_summary(

@@ -63,7 +63,7 @@ def test_bursty_series_gets_bounded_chunks(spark):
     """A run with a dense burst inside a long sparse span is still cut into small chunks."""
     import datetime as dt
 
-    from loadwave.operators.chunks import CHUNK, assign_chunks
+    from loadwave.operators.chunks import CHUNK, PART, split_runs
     from loadwave.sources.readings import READINGS_SCHEMA
 
     t0 = dt.datetime(2025, 1, 1)
@@ -72,10 +72,11 @@ def test_bursty_series_gets_bounded_chunks(spark):
     burst = [(t0 + dt.timedelta(days=40, seconds=s), "B", 1, float(100 + (s * 7) % 90)) for s in range(3000)]
     df = spark.createDataFrame(sparse + burst, READINGS_SCHEMA)
     chunking = Chunking(chunk_rows=100)
-    chunked, split = assign_chunks(df, SeriesSpec(), chunking)
-    assert split
-    biggest = chunked.groupBy(CHUNK).count().agg(F.max("count")).first()[0]
-    assert biggest <= 3 * chunking.chunk_rows
+    short, chunked = split_runs(df, SeriesSpec(), chunking, behind=6, ahead=2)
+    assert short.count() == 0
+    sizes = {r[CHUNK]: r for r in chunked.groupBy(CHUNK).agg(*[F.count_if(F.col(PART) == k).alias(str(k)) for k in (-1, 0, 1)]).collect()}
+    assert sum(r["0"] for r in sizes.values()) == 5400 and max(r["0"] for r in sizes.values()) <= 3 * chunking.chunk_rows
+    assert all(r["-1"] == (6 if k != min(sizes) else 0) and r["1"] == (2 if k != max(sizes) else 0) for k, r in sizes.items())
     whole = spark_rows(annotate_cycles(df, chunking=WHOLE).select(*COLUMNS))[1]
     parts = spark_rows(annotate_cycles(df, chunking=chunking).select(*COLUMNS))[1]
     assert_same_rows(parts, whole)
