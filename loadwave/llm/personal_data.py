@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwave.llm.common import cut, let, lower_ascii, table
@@ -30,6 +30,8 @@ FORMATS = {
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 #: Tokens with a digit or an at sign may be identifiers.
 TOKEN = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
+#: Matches of a text that are gathered in one list before lists are joined.
+BLOCK = 256
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,context:string>>"
 
 
@@ -51,13 +53,21 @@ def located(text: Column, pattern: str, kind: str | None, context: bool = False)
             after = F.when(before.rlike(r"0[^\S\n]*$"), before).otherwise(F.concat(before, F.lit("0"))) if context else F.lit("")
             span = F.struct(F.lit(kind).cast("string").alias("kind"), start.alias("start"),
                             (start + F.length(hit)).alias("end"), hit.alias("value"), words.alias("context"))
-            return F.struct((start + F.length(hit)).alias("at"), F.concat(acc["out"], F.array(span)).cast(SPAN).alias("out"),
+            return F.struct((start + F.length(hit)).alias("at"), F.concat(acc["out"], F.array(span)).alias("out"),
                             after.alias("before"))
 
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"), F.lit("\n").alias("before"))
-        steps = F.sequence(F.lit(0), F.size(p["hits"]) - 1)
-        return F.when(F.size(p["hits"]) == 0, F.array().cast(SPAN)).otherwise(
-            F.aggregate(steps, zero, step, lambda acc: acc["out"]))
+        # Matches are gathered in blocks, as every step copies the list it adds to.
+        none = F.array().cast(SPAN)
+        state = lambda at, out, before: F.struct(at.alias("at"), out.alias("out"), before.alias("before"))
+        last = F.size(p["hits"]) - 1
+
+        def block(blocks: Column, first: Column) -> Column:
+            before = F.element_at(blocks, -1)
+            steps = F.sequence(first, F.least(first + (BLOCK - 1), last))
+            return F.concat(blocks, F.array(F.aggregate(steps, state(before["at"], none, before["before"]), step)))
+
+        blocks = F.aggregate(F.sequence(F.lit(0), last, F.lit(BLOCK)), F.array(state(F.lit(0), none, F.lit("\n"))), block)
+        return F.when(last < 0, none).otherwise(F.flatten(F.transform(blocks, lambda b: b["out"])))
 
     return let(parts, place)
 
@@ -142,10 +152,20 @@ def find_personal_data(
         .select("doc_id", F.xxhash64("text").alias("tag"), known_formats(F.col("text")).alias("known"),
                 located(F.col("text"), TOKEN, None, context=True).alias("tokens"))
     )
-    seen = (
-        rows.select("doc_id", "tag", "known", F.explode("tokens").alias("t"))
-        .withColumn("seed", F.get(F.filter("known", lambda s: s["start"] == F.col("t.start")), F.lit(0)))
-        .where(F.col("seed").isNotNull() | ~F.exists("known", lambda s: (s["start"] < F.col("t.end")) & (s["end"] > F.col("t.start"))))
+    spans = [rows.select("doc_id", "tag", F.lit(is_token).alias("is_token"), F.explode(c).alias("t")) for c, is_token in (("known", 0), ("tokens", 1))]
+    rank = F.array_position(F.array(*map(F.lit, FORMATS)), F.col("t.kind"))
+    in_text = Window.partitionBy("doc_id", "tag")
+    so_far = in_text.orderBy("t.start", "is_token", F.desc(rank)).rowsBetween(Window.unboundedPreceding, 0)
+    from_end = in_text.orderBy(F.desc("t.start"), F.desc("is_token")).rowsBetween(Window.unboundedPreceding, 0)
+    known = F.when(F.col("is_token") == 0, F.col("t"))
+    seen = cut(
+        spans[0].unionByName(spans[1])
+        .withColumns({"reach": F.max(known["end"]).over(so_far), "latest": F.last(known, ignorenulls=True).over(so_far)})
+        .withColumn("following", F.last(known["start"], ignorenulls=True).over(from_end))
+        .where("is_token = 1")
+        .withColumn("seed", F.when(F.col("latest.start") == F.col("t.start"), F.col("latest")))
+        # A token that a known span covers in part is neither a seed nor a candidate.
+        .where("seed is not null or not (coalesce(reach > t.start, false) or coalesce(following < t.end, false))")
         # A seed's value is its whole span, which may hold blanks.
         .select("doc_id", "tag", "seed.kind", F.explode(F.split("t.context", "\n")).alias("context"), "t.start",
                 F.coalesce("seed.value", F.regexp_replace("t.value", r"[.,;:!?)\]}\"']+$", "")).alias("value"))

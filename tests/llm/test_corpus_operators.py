@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -231,6 +233,40 @@ def test_contexts_reach_over_other_identifiers_and_line_starts(spark):
         [("phone", "5550177")], [("email", "e(at)mail77.example")], [("phone", "5550178")], [("phone", "5550179")]]
 
 
+def plain_spans(text):
+    """Base spans by plain regular expressions: leftmost matches, failing ones dropped."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    out = []
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m.group() if c in "0123456789"]
+            luhn = sum(sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(reversed(digits))) % 10 == 0
+            if {"email": True, "ip": all(int(x) <= 255 for x in m.group().split(".")) if kind == "ip" else False,
+                "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}[kind]:
+                out.append((kind, m.start(), m.end(), m.group()))
+    return out
+
+
+def test_base_spans_equal_plain_expressions(spark):
+    # Invented texts of fragments that make up or break addresses and numbers.
+    rng = random.Random(9)
+    parts = ["a@b.c", "@", ".", "1", "12", "255", "256", "+1", "+", " ", "-", "(", ")", "4111 1111 1111 1111", "x", "é", "\n", "10.0.0.1", "5550100"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)] + ["4111111111111111 a@b.org 10.0.0.1 +1 555 0100 99 " * 300]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        assert sorted((s["kind"], s["start"], s["end"], s["value"]) for s in r["known"]) == sorted(plain_spans(texts[r["doc_id"]]))
+
+
+def test_a_table_of_very_many_numbers(spark):
+    # One made-up text of 20,000 numbers and as many addresses, twice.
+    text = " ".join(f"{i} u{i}@mail.example" for i in range(20_000))
+    began = time.monotonic()
+    got = find_personal_data(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")).select(F.size("known").alias("n")).collect()
+    assert [r["n"] for r in got] == [20_000] * 2 and time.monotonic() - began < 120
+
+
 def test_packing_equals_one_by_one_best_fit(docs, none):
     from tokenizers import Tokenizer
 
