@@ -2,12 +2,13 @@
 
 The suffixes of all texts (here: the word sequences from every word on) are divided
 by prefixes of variable length: a prefix grows while its last word is a frequent one,
-so the suffixes below any prefix fit in memory. Each group sorts its suffixes and
-reads the tree off the common lengths of neighbours; nodes as deep as the window are
-the repeats, and each knows its smallest document. A leaf has a byte for each word and
-the hash of the whole window, which together tell different windows apart.
+so the suffixes below any prefix fit in memory. Each group sorts its suffixes, cut to
+the length of a window, and compares neighbours: those that agree in the whole window
+are one repeat, which knows its smallest document. Repeats longer than a window are
+covered by their windows; their full length is not worked out. A suffix has a byte for
+each word and the hash of the whole window, which together tell different windows apart.
 
-Suffixes whose window occurs once can't lie under such a node. A census of short
+Suffixes whose window occurs once can't be repeats. A census of short
 window codes drops them first, so only repeated text takes part. Documents are
 handled in chunks; equal suffixes of a chunk travel as one.
 """
@@ -155,7 +156,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         least = np.concatenate([from_planes(b, np.int64) for b in group["least"].to_pylist()])
         order = np.argsort(np.ascontiguousarray(leaves).view(f"S{width}").reshape(-1), kind="stable")
         ordered = leaves[order]
-        # Neighbours that agree in the whole window hang below one node of that depth.
+        # Neighbours that agree in the whole window are one repeat.
         deep = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])
         starts = np.flatnonzero(deep)
         node_least = np.empty(len(order), dtype=np.int64)
