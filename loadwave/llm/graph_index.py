@@ -195,8 +195,17 @@ class GraphIndex:
             self.beam *= 2
 
     def dump(self) -> bytes:
-        return pickle.dumps((self.vectors, self.layers, self.entry, self.beam), protocol=5)
+        """The graph without its vectors; of the higher layers, only the nodes that have links there."""
+        linked = [np.flatnonzero((layer >= 0).any(axis=1)) for layer in self.layers[1:]]
+        higher = [(nodes, layer[nodes]) for nodes, layer in zip(linked, self.layers[1:], strict=True)]
+        return pickle.dumps((self.layers[0], higher, self.entry, self.beam), protocol=5)
 
     @staticmethod
-    def load(data: bytes) -> GraphIndex:
-        return GraphIndex(*pickle.loads(data))
+    def load(data: bytes, vectors: np.ndarray) -> GraphIndex:
+        """The graph that was built over ``vectors``."""
+        lowest, higher, entry, beam = pickle.loads(data)
+        layers = [lowest]
+        for nodes, links in higher:
+            layers.append(np.full((len(lowest), links.shape[1]), -1, dtype=lowest.dtype))
+            layers[-1][nodes] = links
+        return GraphIndex(np.ascontiguousarray(vectors, dtype=np.float32), layers, entry, beam)

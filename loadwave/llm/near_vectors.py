@@ -1,7 +1,8 @@
 """Groups of embeddings with high cosine similarity, over graph indexes per shard.
 
-Every shard of the distinct vectors gets a small-world graph; every vector queries
-every shard, in blocks. A shard's search beam is widened until an audit against
+Every shard of the distinct vectors gets a small-world graph, and every vector queries
+every shard. The shards are stored once, and each task reads the two it compares, so
+the space needed grows with the vectors and not with the number of comparisons. A shard's search beam is widened until an audit against
 exhaustive search passes, and for single queries as long as all it holds is near
 enough. Pairs count only if their cosine in double precision reaches the threshold.
 Tasks return link counts and the links needed to connect what they found, not pairs.
@@ -25,10 +26,9 @@ SHARD_ROWS = 100_000
 QUERY_ROWS = 8192
 
 
-def unit_rows(column: pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as a matrix of unit rows in double precision."""
-    flat = column.combine_chunks()
-    rows = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """The rows of a matrix at length one, in double precision."""
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # no overflow or underflow of squares
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -45,7 +45,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999)
     """
     spark = vectors.sparkSession
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single precision is kept where the vectors have it: they are stored and moved in half the space.
+    number = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    kind = np.float32 if number == "float" else np.float64
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     usable = vectors.where(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", bad)
         & F.exists("embedding", lambda x: x != 0)
@@ -56,60 +59,52 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.999)
     groups = groups.withColumn("dims", F.size("embedding"))
 
     def build(group: pa.Table) -> pa.Table:
-        rows = unit_rows(group["embedding"])
-        index = GraphIndex.build(rows)
+        flat = group["embedding"].combine_chunks()
+        rows = flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
+        index = GraphIndex.build(unit_rows(rows))
         index.audit(least, recall)
         return pa.table({
-            "dims": group["dims"][:1], "shard": group["shard"][:1], "index": pa.array([index.dump()], pa.large_binary()).cast(pa.binary()),
+            "dims": group["dims"][:1], "shard": group["shard"][:1], "graph": pa.array([index.dump()], pa.binary()),
             "stored": [rows.tobytes()], "ids": [group["id"].to_numpy().tobytes()], "copies": [group["copies"].to_numpy().tobytes()],
         })
 
     indexes = cut(
         groups.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+        .repartitionByRange(shards, "dims", "shard")
         .groupBy("dims", "shard")
-        .applyInArrow(build, "dims int, shard int, index binary, stored binary, ids binary, copies binary")
-    )
-
-    def block(group: pa.Table) -> pa.Table:
-        return pa.table({"dims": group["dims"][:1], "queries": [unit_rows(group["embedding"]).tobytes()],
-                         "query_ids": [group["id"].to_numpy().tobytes()]})
-
-    blocks = -(-n_groups // QUERY_ROWS) or 1
-    queries = (
-        groups.withColumn("block", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int"))
-        .groupBy("dims", "block")
-        .applyInArrow(block, "dims int, queries binary, query_ids binary")
+        .applyInArrow(build, "dims int, shard int, graph binary, stored binary, ids binary, copies binary")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                index, dims = GraphIndex.load(row["index"]), row["dims"]
-                stored, queries = (np.frombuffer(row[c]).reshape(-1, dims) for c in ("stored", "queries"))
-                ids, copies, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies", "query_ids"))
-                links = np.zeros(len(queries), dtype=np.int64)
-                pairs = []
-                for lo in range(0, len(queries), 256):
-                    q, node = index.within(queries[lo : lo + 256].astype(np.float32), least - 1e-5)
-                    q += lo
-                    sure = (np.einsum("nd,nd->n", queries[q], stored[node]) >= least) & (query_ids[q] != ids[node])
-                    pairs.append((q[sure], node[sure]))
-                q, node = (np.concatenate(x) for x in zip(*pairs, strict=True))
-                np.add.at(links, q, copies[node])
-                both, at = np.unique(np.concatenate([query_ids, ids]), return_inverse=True)
-                label = local_components(len(both), at[q], at[len(queries) + node])
-                moved = np.flatnonzero(label != np.arange(len(both)))
-                yield pa.RecordBatch.from_pydict({
-                    "id": np.concatenate([query_ids[links > 0], both[moved]]),
-                    "links": np.concatenate([links[links > 0], np.zeros(len(moved), np.int64)]),
-                    "least_id": np.concatenate([query_ids[links > 0], both[label[moved]]]),
-                })
-
-    tasks = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(indexes, ["dims", "shard"])
-    found = cut(
-        tasks.repartition(max(1, min(shards * blocks, 2 * spark.sparkContext.defaultParallelism, 4096)))
-        .mapInArrow(search, "id long, links long, least_id long")
-    )
+                stored, asking = (unit_rows(np.frombuffer(row[c], kind).reshape(-1, row["dims"])) for c in ("stored", "queries"))
+                index = GraphIndex.load(row["graph"], stored)
+                ids, copies, asking_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "copies", "query_ids"))
+                for first in range(0, len(asking), QUERY_ROWS):
+                    queries, query_ids = asking[first : first + QUERY_ROWS], asking_ids[first : first + QUERY_ROWS]
+                    links = np.zeros(len(queries), dtype=np.int64)
+                    pairs = []
+                    for lo in range(0, len(queries), 256):
+                        q, node = index.within(queries[lo : lo + 256].astype(np.float32), least - 1e-5)
+                        q += lo
+                        sure = (np.einsum("nd,nd->n", queries[q], stored[node]) >= least) & (query_ids[q] != ids[node])
+                        pairs.append((q[sure], node[sure]))
+                    q, node = (np.concatenate(x) for x in zip(*pairs, strict=True))
+                    np.add.at(links, q, copies[node])
+                    both, at = np.unique(np.concatenate([query_ids, ids]), return_inverse=True)
+                    label = local_components(len(both), at[q], at[len(queries) + node])
+                    moved = np.flatnonzero(label != np.arange(len(both)))
+                    yield pa.RecordBatch.from_pydict({
+                        "id": np.concatenate([query_ids[links > 0], both[moved]]),
+                        "links": np.concatenate([links[links > 0], np.zeros(len(moved), np.int64)]),
+                        "least_id": np.concatenate([query_ids[links > 0], both[label[moved]]]),
+                    })
+
+    queries = indexes.select(F.col("dims").alias("query_dims"), F.col("stored").alias("queries"), F.col("ids").alias("query_ids"))
+    # A difference and not an equality: joined by a key, a copy of both shards would be moved for every task.
+    tasks = indexes.join(queries.hint("shuffle_replicate_nl"), F.abs(F.col("dims") - F.col("query_dims")) < 1)
+    found = cut(tasks.mapInArrow(search, "id long, links long, least_id long"))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(found.where("id != least_id").select(F.col("id").alias("a"), F.col("least_id").alias("b")))
     of_group = (

@@ -345,6 +345,27 @@ def test_near_vectors(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(501, 506))
 
 
+def test_near_vectors_are_compared_as_stored(spark, monkeypatch):
+    """Every shard meets every other one without being copied for it, and the links are those of all pairs."""
+    from loadwave.llm import near_vectors as module
+
+    plans, cut = {}, module.cut
+
+    def noted(df):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return cut(df)
+
+    monkeypatch.setattr(module, "cut", noted)
+    rng = np.random.default_rng(2)
+    vectors = (rng.normal(size=(30, 16))[np.arange(240) % 30] + rng.normal(size=(240, 16)) * 0.05).astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    got = dict(near_vectors(table).select("vec_id", "n_links").collect())
+    assert "Exchange" not in plans["id", "links", "least_id"]
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    assert [got[i] for i in range(240)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, docs, none):
     import corpus_pipeline
 
