@@ -11,7 +11,7 @@ from loadwave.operators.detect import annotate_cycles
 from loadwave.plans.common import readings, table_path
 from loadwave.plans.cycles import CYCLE_SUMMARY_SQL, EVENTS_CTE_SQL
 from loadwave.sources.readings import read_units
-from loadwave.sources.tables import join_small
+from loadwave.sources.tables import deal, join_small
 
 KEYS = ["Unit", "RunNumber"]
 
@@ -44,7 +44,8 @@ def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # One hash exchange by (key pair, time) serves both groupings below: rows are
     # spread by time, so a key pair holding many rows is not gathered in one task.
-    r = readings(spark, data_dir).repartition("Unit", "RunNumber", "Local_time")
+    r = readings(spark, data_dir)
+    r = deal(r, r.count(), "Unit", "RunNumber", "Local_time")
     # NaN groups with NaN and NULL with NULL, so each counts as its own value.
     distinct_rows = r.groupBy("Local_time", "Unit", "RunNumber", "MWSEL").agg(F.count(F.lit(1)).alias("_cnt"))
     per_time = distinct_rows.groupBy(*KEYS, "Local_time").agg(
