@@ -14,7 +14,7 @@ from loadwave.functions.columns import EPOCH_NTZ, micros, nan_to_null
 from loadwave.plans.common import readings, table_path
 from loadwave.plans.reports import UNREGISTERED_UNITS_SQL, unregistered_units
 from loadwave.sources.readings import read_units
-from loadwave.sources.tables import join_small, warehouse
+from loadwave.sources.tables import deal, join_small, warehouse
 from loadwave.sources.versions import Version
 
 KEYS = ["Unit", "RunNumber"]
@@ -37,10 +37,11 @@ def repaired_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     or time are left out.
     """
     mended = unregistered_units(spark, data_dir).where("near_match is not null").select("Unit", "near_match")
-    rows = join_small(readings(spark, data_dir).where(_complete()), mended, ["Unit"], "left")
+    raw = readings(spark, data_dir)
+    rows = join_small(raw.where(_complete()), mended, ["Unit"], "left")
     load = F.when(~F.col("MWSEL").isin(*SENTINELS), nan_to_null("MWSEL"))
     rows = rows.select(F.coalesce("near_match", "Unit").alias("Unit"), "RunNumber", "Local_time", load.alias("MWSEL"))
-    return rows.groupBy(*KEYS, "Local_time").agg(
+    return deal(rows, raw.count(), *KEYS, "Local_time").groupBy(*KEYS, "Local_time").agg(
         F.when(F.min("MWSEL") == F.max("MWSEL"), F.min("MWSEL")).alias("MWSEL"), F.count(F.lit(1)).alias("n_rows")
     )
 

@@ -1,12 +1,12 @@
 """Tasks get a bounded number of readings, however well these compress."""
 
 import pytest
-from loadwave.plans import reports
+from loadwave.plans import repairs, reports
 from loadwave.plans.common import readings
 from loadwave.sources import tables
 
 
-@pytest.mark.parametrize("build", [reports.readings_quality_report])
+@pytest.mark.parametrize("build", [reports.readings_quality_report, repairs.repaired_readings])
 def test_more_readings_make_more_tasks(spark, small, monkeypatch, build):
     monkeypatch.setattr(tables, "TASK_ROWS", 100)
     parts = -(-readings(spark, small).count() // 100)
