@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwave.sources.tables import deal
+
 
 class Leftover:
     """Reversals of a stretch of one series that may still depend on what came before or comes after."""
@@ -112,8 +114,8 @@ def load_ranges(readings: DataFrame, series: list[str], order: str, load: str) -
     series whose load never changes has no rows.
 
     Tasks take equal stretches of all readings sorted by series and order, so a long
-    series is spread over many of them. ``readings`` is read twice, once to find the
-    stretches; store it first if it is costly to compute.
+    series is spread over many of them. ``readings`` is read three times, to count them,
+    to find the stretches and to take them; store it first if it is costly to compute.
     """
     whole = readings.dropna(subset=[*series, load]).select(*series, order, F.col(load).cast("long").alias("load"))
     fields = ", ".join(f"`{c}` {whole.schema[c].dataType.simpleString()}" for c in series)
@@ -163,6 +165,6 @@ def load_ranges(readings: DataFrame, series: list[str], order: str, load: str) -
         if key is not None:
             yield rows()
 
-    stretches = whole.repartitionByRange(*series, order).sortWithinPartitions(*series, order)
+    stretches = deal(whole, whole.count(), *series, order, in_order=True).sortWithinPartitions(*series, order)
     leftovers = stretches.mapInArrow(shorten, left).repartition(*series).sortWithinPartitions(*series, "from")
     return leftovers.mapInArrow(finish, f"{fields}, load_range long, n_full long, n_half long")

@@ -1,6 +1,7 @@
 """Tasks get a bounded number of readings, however well these compress."""
 
 import pytest
+from loadwave.operators.rainflow import load_ranges
 from loadwave.plans import repairs, reports
 from loadwave.plans.common import readings
 from loadwave.sources import tables
@@ -12,3 +13,11 @@ def test_more_readings_make_more_tasks(spark, small, monkeypatch, build):
     parts = -(-readings(spark, small).count() // 100)
     plan = build(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert f", {parts}), REPARTITION_BY_NUM" in plan, plan
+
+
+def test_stretches_of_sorted_readings_stay_short(spark, small, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    rows = readings(spark, small).dropna(subset=["Unit", "RunNumber", "MWSEL"])
+    n_rows = rows.count()
+    plan = load_ranges(rows, ["Unit", "RunNumber"], "Local_time", "MWSEL")._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(" in plan and f", {-(-n_rows // 100)}), REPARTITION_BY_NUM" in plan, plan
