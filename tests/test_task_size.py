@@ -2,15 +2,16 @@
 
 import pytest
 from loadwave.operators.rainflow import load_ranges
-from loadwave.plans import repairs, reports
+from loadwave.plans import cycles, repairs, reports
 from loadwave.plans.common import readings
 from loadwave.sources import tables
 
 
-@pytest.mark.parametrize("build", [reports.readings_quality_report, repairs.repaired_readings])
+@pytest.mark.parametrize("build", [reports.readings_quality_report, repairs.repaired_readings, cycles.trend_stretches])
 def test_more_readings_make_more_tasks(spark, small, monkeypatch, build):
     monkeypatch.setattr(tables, "TASK_ROWS", 100)
-    parts = -(-readings(spark, small).count() // 100)
+    rows = readings(spark, small)
+    parts = -(-(rows.dropna(subset=["Unit", "RunNumber"]) if build is cycles.trend_stretches else rows).count() // 100)
     plan = build(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert f", {parts}), REPARTITION_BY_NUM" in plan, plan
 
