@@ -1,15 +1,19 @@
 """Cycle summaries under many parameter sets in one pass over the readings.
 
 The parameter table is small and fixed (one row per set), so its rows are
-read on the driver and turned into column expressions: every set gets its own
-trend state, turning points, carried peak and drop grade, all computed by the
+read on the driver and turned into column expressions, all computed by the
 same Window operators over one shuffle and one sort of the readings. Rolling
-statistics are shared between sets with the same frame length. The per-set
+statistics are shared between sets with the same frame length; trend states,
+turning points and carried peaks between sets that also have the same trend
+limits. Every set grades the drops by its own values. The per-set
 counts are then unpivoted into one row per set and series.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +45,17 @@ def sweep_params(sets: DataFrame) -> list[tuple[int, CycleParams]]:
     ]
 
 
+def _trend(p: CycleParams) -> tuple[int, float, float]:
+    """The values that decide a set's trend states, and so its peaks and troughs."""
+    return p.window_rows, p.rise_above, p.fall_below
+
+
+def _trends(param_sets: list[tuple[int, CycleParams]]) -> list[tuple[int, float, float]]:
+    return sorted({_trend(p) for _, p in param_sets})
+
+
 def _window_pass(rows: DataFrame, param_sets: list[tuple[int, CycleParams]], spec: SeriesSpec) -> DataFrame:
-    """Per-set states, turning points and carried peaks inside each chunk (main rows only)."""
+    """States, turning points and carried peaks of every trend inside each chunk (main rows only)."""
     keys = list(spec.keys)
     v = F.col(spec.value)
     w = Window.partitionBy(*keys, CHUNK).orderBy(F.col(PART).asc(), *[F.col(c).asc_nulls_last() for c in spec.order_cols])
@@ -61,38 +74,40 @@ def _window_pass(rows: DataFrame, param_sets: list[tuple[int, CycleParams]], spe
         ]
     out = rows.select("*", *stats)
 
+    trends = list(enumerate(_trends(param_sets)))
     states = []
-    for sid, p in param_sets:
-        avg, std = F.col(f"_avg{p.window_rows}"), F.col(f"_std{p.window_rows}")
+    for t, (n_rows, rise_above, fall_below) in trends:
+        avg, std = F.col(f"_avg{n_rows}"), F.col(f"_std{n_rows}")
         z5 = F.when(std == 0, F.lit(0.0)).otherwise((v - avg) / std)
-        states.append(F.when(z5 > p.rise_above, 1).when(z5 < p.fall_below, -1).otherwise(0).alias(f"_st{sid}"))
+        states.append(F.when(z5 > rise_above, 1).when(z5 < fall_below, -1).otherwise(0).alias(f"_st{t}"))
     out = out.select("*", *states)
-    out = out.select("*", *[F.lead(f"_st{sid}", 1).over(w).alias(f"_nx{sid}") for sid, _ in param_sets])
+    out = out.select("*", *[F.lead(f"_st{t}", 1).over(w).alias(f"_nx{t}") for t, _ in trends])
 
     turns = []
-    for sid, p in param_sets:
-        st, nx = F.col(f"_st{sid}"), F.col(f"_nx{sid}")
-        turns.append(F.when((st == 1) & ~nx.eqNullSafe(1), F.col(f"_max{p.window_rows}")).alias(f"_pk{sid}"))
-        turns.append(F.when((st == -1) & ~nx.eqNullSafe(-1), F.col(f"_min{p.window_rows}")).alias(f"_tr{sid}"))
+    for t, (n_rows, _, _) in trends:
+        st, nx = F.col(f"_st{t}"), F.col(f"_nx{t}")
+        turns.append(F.when((st == 1) & ~nx.eqNullSafe(1), F.col(f"_max{n_rows}")).alias(f"_pk{t}"))
+        turns.append(F.when((st == -1) & ~nx.eqNullSafe(-1), F.col(f"_min{n_rows}")).alias(f"_tr{t}"))
     out = out.select("*", *turns)
     carried = []
-    for sid, _ in param_sets:
-        carried.append(F.lead(F.col(f"_pk{sid}").isNotNull(), 1).over(w).alias(f"_nip{sid}"))
-        carried.append(F.last(F.when(is_main, F.col(f"_pk{sid}")), ignorenulls=True).over(running).alias(f"_lp{sid}"))
+    for t, _ in trends:
+        carried.append(F.lead(F.col(f"_pk{t}").isNotNull(), 1).over(w).alias(f"_nip{t}"))
+        carried.append(F.last(F.when(is_main, F.col(f"_pk{t}")), ignorenulls=True).over(running).alias(f"_lp{t}"))
     carried.append(F.sum(F.when(is_main, 1).otherwise(0)).over(running).alias("_lseq"))
     return out.select("*", *carried).where(is_main)
 
 
 def _grades(out: DataFrame, param_sets: list[tuple[int, CycleParams]], spec: SeriesSpec, chunked: bool) -> DataFrame:
     v = F.col(spec.value)
+    trends = _trends(param_sets)
+    ends = [F.coalesce(F.col(f"_nip{t}"), F.lit(False)) & F.col(f"_tr{t}").isNotNull() for t in range(len(trends))]
     grades = []
     for sid, p in param_sets:
-        peak = F.coalesce(F.col(f"_lp{sid}"), F.col(f"_pp{sid}")) if chunked else F.col(f"_lp{sid}")
-        trough = F.col(f"_tr{sid}")
-        end = F.coalesce(F.col(f"_nip{sid}"), F.lit(False))
-        drop = F.when(end & (peak > p.min_peak) & trough.isNotNull(), F.try_divide(peak - trough, peak))
+        t = trends.index(_trend(p))
+        peak = F.coalesce(F.col(f"_lp{t}"), F.col(f"_pp{t}")) if chunked else F.col(f"_lp{t}")
+        drop = F.when(ends[t] & (peak > p.min_peak), F.try_divide(peak - F.col(f"_tr{t}"), peak))
         grades.append(grade(drop, v, p).alias(f"_g{sid}"))
-    return out.select(*spec.keys, *grades)
+    return out.where(reduce(or_, ends, F.col("_lseq") == 1)).select(*spec.keys, *grades)
 
 
 def graded_rows(
@@ -101,7 +116,10 @@ def graded_rows(
     spec: SeriesSpec = READINGS,
     chunking: Chunking | None = None,
 ) -> DataFrame:
-    """Readings of real series with one drop-grade column ``_g{set_id}`` per parameter set."""
+    """Readings that end a drop, with one grade column ``_g{set_id}`` per parameter set.
+
+    The first reading of every series is there too, so that no series is lost.
+    """
     chunking = chunking or Chunking()
     keys = list(spec.keys)
     rows = clean_values(readings.where(has_keys(spec)), spec)
@@ -114,13 +132,14 @@ def graded_rows(
     out = _window_pass(long, param_sets, spec).checkpoint()
     per_chunk = out.groupBy(*keys, CHUNK).agg(
         *[
-            F.max_by(f"_pk{sid}", F.when(F.col(f"_pk{sid}").isNotNull(), F.col("_lseq"))).alias(f"_cl{sid}")
-            for sid, _ in param_sets
+            F.max_by(f"_pk{t}", F.when(F.col(f"_pk{t}").isNotNull(), F.col("_lseq"))).alias(f"_cl{t}")
+            for t in range(len(_trends(param_sets)))
         ]
     )
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_chunk.select(
-        *keys, CHUNK, *[F.last(f"_cl{sid}", ignorenulls=True).over(before).alias(f"_pp{sid}") for sid, _ in param_sets]
+        *keys, CHUNK,
+        *[F.last(f"_cl{t}", ignorenulls=True).over(before).alias(f"_pp{t}") for t in range(len(_trends(param_sets)))],
     )
     return short_grades.unionByName(_grades(out.join(prefix, keys + [CHUNK], "left"), param_sets, spec, True))
 
